@@ -1,0 +1,21 @@
+"""Size-checked broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast by these helpers.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows``.
+
+    The check runs a count limited to ``max_rows + 1`` rows, so it is cheap
+    even when the side turns out large; a large side is left to the shuffle
+    join (and to adaptive execution's own runtime broadcast decision).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
