@@ -135,3 +135,16 @@ def extract_delays(spark: SparkSession, tables_dir: str, target_dir: str | None
     """Land the delay reason list."""
     rows = delay_extract_rows(read_table(spark, tables_dir, "delay_reasons"))
     return _land(spark, rows, target_dir, "delay_ext")
+
+
+def _layer_sql(fragment_names: tuple[str, ...], body: str) -> str:
+    from tarmac.plans import layers_sql
+
+    return layers_sql.with_layers(*[getattr(layers_sql, n) for n in fragment_names]) + "\n" + body
+
+
+# Reference SQL (DuckDB) for the extract jobs, used by the tests.
+EXTRACT_FLIGHTS_SQL = _layer_sql(("FLIGHT_LAYERS",), "SELECT * FROM flight_ext")
+EXTRACT_PASSENGERS_SQL = _layer_sql(("BOOKING_LAYERS",), "SELECT * FROM passengers_ext")
+EXTRACT_OPERATIONS_SQL = _layer_sql(("OPERATION_LAYERS",), "SELECT * FROM operations_ext")
+EXTRACT_DELAYS_SQL = "SELECT delay_code, description FROM delay_reasons"

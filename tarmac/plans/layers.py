@@ -20,7 +20,7 @@ from tarmac.sources.tables import read_table
 
 def timestamp_literal(value: datetime | str) -> Column:
     """A session-time-zone timestamp literal with the given wall-clock time."""
-    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S")
+    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(text).cast("timestamp")
 
 

@@ -110,3 +110,16 @@ def transform_delays(spark: SparkSession, tables_dir: str, target_dir: str | Non
     """Copy the landed delay reasons into the typed delay table."""
     rows = copy_delays(delay_extract_rows(read_table(spark, tables_dir, "delay_reasons")))
     return _land(spark, rows, target_dir, "delay_sfm")
+
+
+def _layer_sql(fragment_names: tuple[str, ...], body: str) -> str:
+    from tarmac.plans import layers_sql
+
+    return layers_sql.with_layers(*[getattr(layers_sql, n) for n in fragment_names]) + "\n" + body
+
+
+# Reference SQL (DuckDB) for the transform jobs, used by the tests.
+TRANSFORM_FLIGHTS_SQL = _layer_sql(("FLIGHT_LAYERS",), "SELECT * FROM flights")
+TRANSFORM_PASSENGERS_SQL = _layer_sql(("BOOKING_LAYERS",), "SELECT * FROM bookings")
+TRANSFORM_OPERATIONS_SQL = _layer_sql(("OPERATION_LAYERS",), "SELECT * FROM operations")
+TRANSFORM_DELAYS_SQL = "SELECT delay_code, description FROM delay_reasons"
