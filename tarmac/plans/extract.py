@@ -38,10 +38,11 @@ def fail_if(condition: Column, message: Column | str) -> Column:
     return F.when(condition, F.raise_error(msg)).otherwise(F.lit(True))
 
 
-def flight_extract_rows(flight_feed: DataFrame) -> DataFrame:
+def flight_extract_rows(flight_feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flight extract rows: one per record, first nine fields as text.
 
-    A record with fewer than nine fields fails the job.
+    A record with fewer than nine fields fails the job. ``keep`` names extra
+    landing columns (such as received_at) to carry along.
     """
     records = distinct_records(flight_feed)
     short = F.col("n_fields") < len(FLIGHT_FIELDS)
@@ -49,7 +50,7 @@ def flight_extract_rows(flight_feed: DataFrame) -> DataFrame:
         F.lit("flight record with fewer than nine fields: "),
         F.col("feed_file"), F.lit(":"), F.col("line_no").cast("string"),
     )
-    return records.where(fail_if(short, message)).select(*FLIGHT_EXTRACT_COLUMNS)
+    return records.where(fail_if(short, message)).select(*RECORD_KEY, *keep, *FLIGHT_FIELDS)
 
 
 def landable_bookings(booking_feed: DataFrame) -> DataFrame:

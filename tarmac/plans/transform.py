@@ -35,11 +35,15 @@ from tarmac.sources.tables import read_table
 FLIGHT_TEXT_FIELDS = FLIGHT_FIELDS[:6]
 
 
-def type_flights(flight_ext: DataFrame) -> DataFrame:
-    """Typed flights: times and duration parsed, text fields unchanged."""
+def type_flights(flight_ext: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed flights: times and duration parsed, text fields unchanged.
+
+    ``keep`` names extra landing columns (such as received_at) to carry along.
+    """
     return flight_ext.select(
         "feed_file",
         "line_no",
+        *keep,
         *FLIGHT_TEXT_FIELDS,
         day_first_timestamp("scheduled_departure").alias("scheduled_departure"),
         day_first_timestamp("scheduled_arrival").alias("scheduled_arrival"),
