@@ -135,3 +135,14 @@ DIM_FLIGHT_COLUMNS = [
     ("scheduled_arrival", "scheduled_arrival"),
     ("travel_duration_hours", "travel_duration_hours_dc"),
 ]
+
+# Column types of the landed feed tables (used to read them as streams).
+FLIGHT_FEED_SCHEMA = (
+    "feed_file string, line_no bigint, received_at timestamp_ntz, n_fields int, "
+    + ", ".join(f"{c} string" for c in FLIGHT_FIELDS)
+)
+BOOKING_FEED_SCHEMA = (
+    "feed_file string, line_no bigint, received_at timestamp_ntz, n_fields int, "
+    + ", ".join(f"{c} string" for c in BOOKING_FIELDS)
+)
+OPERATION_LINES_SCHEMA = "feed_file string, line_no bigint, received_at timestamp_ntz, record string"
