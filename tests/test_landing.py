@@ -55,3 +55,7 @@ def test_full_star_load_counts_equal_each_job(spark, small_dir, scratch):
     assert report["transform_passengers"] == transform.transform_passengers(spark, small_dir, scratch + "/p").count()
     assert report["load_dim_date"] == calendar.load_dim_date(spark, small_dir, scratch + "/d").count()
     assert report["load_dim_flight"] == dimensions.load_dim_flight(spark, small_dir, target_dir=scratch + "/df").count()
+
+
+def test_full_star_load_matches_sql(spark, small_dir, scratch):
+    assert_same_rows(star.full_star_load(spark, small_dir, scratch + "/wh2"), small_dir, star.FULL_STAR_LOAD_SQL)
