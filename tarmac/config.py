@@ -88,3 +88,15 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hadoop_path))
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but stores columnar,
+    compressed files instead of serialized rows, which is far cheaper to
+    write and read. The table survives the loss of any executor.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -8,18 +8,20 @@ ordered slices, numbers each slice locally, and adds to each slice the row
 count of the same group in the slices before it. Those counts come from a
 table with at most two rows per slice, which is broadcast with that bound.
 
-The sliced rows are checkpointed to the shared checkpoint folder, so the slice
-boundaries and positions stay fixed if an executor is lost and work reruns.
+The sliced rows are written as a table in the shared checkpoint folder, so the
+slice boundaries and positions stay fixed if an executor is lost and work
+reruns.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.config import checkpoint_dir
+from tarmac.config import materialize
 
 _PART = "_slice"
 _POS = "_slice_pos"
@@ -32,15 +34,20 @@ def _sort_col(c: Column | str) -> Column:
 
 def _slices(df: DataFrame, keys: list[Column], num_slices: int | None) -> DataFrame:
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning first samples its input, then shuffles it: keep the
+    # input so the plan above it is computed once, not twice.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     sliced = (
-        df.repartitionByRange(n, *keys)
+        kept.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )
-    return sliced.checkpoint(eager=True)
+    try:
+        return materialize(sliced, "slices")
+    finally:
+        kept.unpersist()
 
 
 def ordered_row_number(
