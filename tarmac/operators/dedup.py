@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 def first_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Keep, for each key, the row that comes first in ``order`` (ascending).
 
-    Written as a ``min`` over a struct that leads with the order columns, so
-    the work is a hash aggregate with map-side partial aggregation: a key held
-    by a third of all rows is reduced inside each map task before the shuffle,
-    and no task ever holds a whole group. ``order`` must be unique per row
-    (for landed records it ends with the record key). Null keys form one group.
+    ``order`` must identify a row (for landed records it ends with the record
+    key). The winners are found by a narrow aggregate, ``min`` of the order
+    columns per key, which combines map-side, so a key held by a third of all
+    rows is reduced inside each map task before the shuffle; the rows are then
+    kept by a semi join on the order columns. Because the aggregate touches
+    only key and order columns, a caller reading a few columns scans only
+    those. Null keys form one group.
     """
-    payload = [c for c in df.columns if c not in key]
-    lead = order + [c for c in payload if c not in order]
-    best = F.min(F.struct(*[F.col(c) for c in lead])).alias("_first")
-    return df.groupBy(*key).agg(best).select(*key, *[F.col(f"_first.{c}").alias(c) for c in payload]).select(
-        *df.columns
-    )
+    first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
+    winners = df.groupBy(*key).agg(first).select(*[F.col(f"_first.{c}").alias(c) for c in order])
+    return df.join(winners, order, "left_semi").select(*df.columns)
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, key: list[str]):

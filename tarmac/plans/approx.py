@@ -51,10 +51,9 @@ def approx_top_routes(spark: SparkSession, tables_dir: str, min_share: float = 0
     per_route = bookings_by_route(FeedLayers(spark, tables_dir)).groupBy("source", "destination").agg(
         F.count(F.lit(1)).alias("bookings")
     )
-    total = per_route.agg(F.sum("bookings").alias("_n"))
-    return per_route.join(F.broadcast(total), how="inner", on=F.lit(True)).where(
-        F.col("bookings") >= F.col("_n") * min_share
-    ).select("source", "destination", "bookings")
+    total = per_route.agg(F.sum("bookings")).first()[0] or 0
+    return per_route.where(F.col("bookings") >= F.lit(total * min_share)).select(
+        "source", "destination", "bookings")
 
 
 def stratified_booking_sample(spark: SparkSession, tables_dir: str, seed: int = 42,

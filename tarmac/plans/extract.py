@@ -53,13 +53,9 @@ def flight_extract_rows(flight_feed: DataFrame, keep: tuple[str, ...] = ()) -> D
     return records.where(fail_if(short, message)).select(*RECORD_KEY, *keep, *FLIGHT_FIELDS)
 
 
-def landable_bookings(booking_feed: DataFrame, distinct: bool = True) -> DataFrame:
-    """Full-width booking records; short ones are skipped, long ones fail.
-
-    With ``distinct=False`` copies of a record are kept (they are identical
-    rows, so a first-per-key step after this picks the same values).
-    """
-    records = distinct_records(booking_feed) if distinct else booking_feed
+def landable_bookings(booking_feed: DataFrame) -> DataFrame:
+    """Full-width booking records, one row per record; short ones are skipped, long ones fail."""
+    records = distinct_records(booking_feed)
     width = len(BOOKING_FIELDS)
     message = F.concat(
         F.lit("booking record with more than 22 fields: "),
@@ -79,7 +75,7 @@ def new_booking_rows(booking_feed: DataFrame, target: DataFrame | None = None) -
     (received_at, feed_file, line_no) wins; keys already in ``target`` add
     nothing, so loading the same input twice adds no row.
     """
-    candidates = first_per_key(landable_bookings(booking_feed, distinct=False), BOOKING_KEY, INGEST_ORDER)
+    candidates = first_per_key(landable_bookings(booking_feed), BOOKING_KEY, INGEST_ORDER)
     if target is None:
         return candidates
     return insert_if_absent(candidates, target, BOOKING_KEY)

@@ -115,7 +115,6 @@ def feedback_score_distribution(spark: SparkSession, tables_dir: str) -> DataFra
     pairs = ", ".join(f"'{q}', `{c}`" for q, c in zip(QUESTIONS, FEEDBACK_COLUMNS))
     long = b.select(F.expr(f"stack({len(QUESTIONS)}, {pairs}) as (question, score)"))
     counted = long.groupBy("question", "score").agg(F.count(F.lit(1)).alias("bookings"))
-    total = b.agg(F.count(F.lit(1)).alias("_total"))
     grid = spark.createDataFrame(
         [(q, s) for q in QUESTIONS for s in (1, 2, 3, 4, None)], "question string, score int"
     )
@@ -123,9 +122,10 @@ def feedback_score_distribution(spark: SparkSession, tables_dir: str) -> DataFra
     filled = grid.join(F.broadcast(counted), cond, "left").select(
         grid["question"], grid["score"], F.coalesce(counted["bookings"], F.lit(0)).alias("bookings")
     )
-    return filled.join(F.broadcast(total), how="inner", on=F.lit(True)).select(
-        "question", "score", "bookings", (F.col("bookings") / F.col("_total")).alias("share")
-    )
+    # Every question's five counts add up to all bookings; the window runs
+    # over the 40-row grid.
+    total = F.sum("bookings").over(Window.partitionBy("question"))
+    return filled.select("question", "score", "bookings", (F.col("bookings") / total).alias("share"))
 
 
 def _answered_and_mean(cols: list[str]):
