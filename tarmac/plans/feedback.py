@@ -87,7 +87,7 @@ def feedback_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_routes_by_passengers(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The routes with the most bookings, ranked 1..top."""
     routes = route_bookings(FeedLayers(spark, tables_dir)).select("source", "destination", "bookings")
-    order = [F.col("bookings").desc(), F.col("source").asc(), F.col("destination").asc()]
+    order = [F.col("bookings").desc(), F.col("source").asc_nulls_last(), F.col("destination").asc_nulls_last()]
     best = routes.orderBy(*order).limit(top)
     return best.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "source", "destination", "bookings"
@@ -299,9 +299,9 @@ SELECT *, CAST(rank() OVER (ORDER BY avg_overall DESC NULLS LAST) AS INTEGER) AS
 FEEDBACK_BY_ROUTE_SQL = _sql(_ROUTES_CTE + "\nSELECT * FROM route_rows", True)
 
 TOP_ROUTES_BY_PASSENGERS_SQL = _sql(_ROUTES_CTE + """
-SELECT CAST(row_number() OVER (ORDER BY bookings DESC, source, destination) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY bookings DESC, source ASC NULLS LAST, destination ASC NULLS LAST) AS INTEGER) AS rank,
        source, destination, bookings
-FROM route_rows ORDER BY bookings DESC, source, destination LIMIT 10""", True)
+FROM route_rows ORDER BY bookings DESC, source ASC NULLS LAST, destination ASC NULLS LAST LIMIT 10""", True)
 
 DELAY_IMPACT_ON_FEEDBACK_SQL = _sql(r"""
 , rates AS (

@@ -110,7 +110,7 @@ def busiest_airports(spark: SparkSession, tables_dir: str, top: int = 10) -> Dat
         F.sum("movements").cast("long").alias("movements"),
         F.count(F.lit(1)).alias("active_days"),
     )
-    order = [F.col("movements").desc(), F.col("airport").asc()]
+    order = [F.col("movements").desc(), F.col("airport").asc_nulls_last()]
     best = per_airport.orderBy(*order).limit(top)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                        "airport", "departures", "arrivals", "movements", "active_days")
@@ -190,9 +190,8 @@ def flight_status_upsert(spark: SparkSession, tables_dir: str, target_dir: str |
 def flights_without_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flight numbers in the flight feed that no ground operation refers to."""
     layers = FeedLayers(spark, tables_dir)
-    per_flight = layers.flights.groupBy(strip("flight_id").alias("flight_id")).agg(
-        F.count(F.lit(1)).alias("departures")
-    )
+    per_flight = layers.flights.where(F.col("flight_id").isNotNull()).groupBy(
+        strip("flight_id").alias("flight_id")).agg(F.count(F.lit(1)).alias("departures"))
     referenced = layers.operations.select(strip("flight_id").alias("flight_id")).distinct()
     return per_flight.join(referenced, "flight_id", "left_anti")
 
@@ -273,8 +272,8 @@ per_airport AS (
          CAST(sum(movements) AS BIGINT) AS movements, count(*) AS active_days
   FROM daily GROUP BY airport
 )
-SELECT CAST(row_number() OVER (ORDER BY movements DESC, airport) AS INTEGER) AS rank, *
-FROM per_airport ORDER BY movements DESC, airport LIMIT 10""")
+SELECT CAST(row_number() OVER (ORDER BY movements DESC, airport ASC NULLS LAST) AS INTEGER) AS rank, *
+FROM per_airport ORDER BY movements DESC, airport ASC NULLS LAST LIMIT 10""")
 
 WEEKDAY_DELAY_RATE_SQL = _sql(f"""
 SELECT CAST(isodow(scheduled_departure) AS INTEGER) AS iso_weekday, count(*) AS departures,
@@ -290,13 +289,14 @@ FLIGHT_STATUS_UPSERT_SQL = _sql(f"""
     ON f.feed_file = r.feed_file AND f.line_no = r.line_no
   WHERE f.scheduled_departure IS NOT NULL
 )
-SELECT flight_id, scheduled_departure,
-       arg_max(status, (received_at, feed_file, line_no)) AS status,
-       arg_max(delay_code, (received_at, feed_file, line_no)) AS delay_code,
-       max(received_at) AS received_at,
-       arg_max(feed_file, (received_at, feed_file, line_no)) AS feed_file,
-       count(*) AS versions
-FROM updates GROUP BY flight_id, scheduled_departure""")
+SELECT flight_id, scheduled_departure, w.status, w.delay_code, w.received_at, w.feed_file, versions
+FROM (
+  SELECT flight_id, scheduled_departure,
+         arg_max({{'status': status, 'delay_code': delay_code, 'received_at': received_at, 'feed_file': feed_file}},
+                 (received_at, feed_file, line_no)) AS w,
+         count(*) AS versions
+  FROM updates GROUP BY flight_id, scheduled_departure
+)""")
 
 FLIGHTS_WITHOUT_OPERATIONS_SQL = _sql(f"""
 SELECT {_S.format('flight_id')} AS flight_id, count(*) AS departures FROM flights

@@ -96,7 +96,7 @@ def predict_departure_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     dep = F.col("scheduled_departure")
     data = f.select(
         "feed_file", "line_no",
-        (normalized_label("status") == "delayed").cast("int").alias("label"),
+        F.coalesce(normalized_label("status") == "delayed", F.lit(False)).cast("int").alias("label"),
         _category("flight_id").alias("flight_id"),
         _category(normalized_label("airline")).alias("airline"),
         _category(F.concat_ws(">", normalized_code("source_airport_code"),
