@@ -211,6 +211,7 @@ def daily_delays_stream(spark: SparkSession, source_dir: str, target_dir: str, c
     """
     totals = SnapshotTable(spark, f"{target_dir}/days")
     high = SnapshotTable(spark, f"{target_dir}/high_water")
+    late_records = EpochAppendTable(spark, f"{target_dir}/late_records")
 
     def update(batch: DataFrame, epoch: int) -> None:
         from tarmac.plans.extract import flight_extract_rows
@@ -230,6 +231,8 @@ def daily_delays_stream(spark: SparkSession, source_dir: str, target_dir: str, c
         marks = per_file.select("feed_file", (seen - F.expr(f"INTERVAL {DELAY_WATERMARK}")).alias("watermark"))
         rows = typed.join(broadcast_if_small(marks), "feed_file", "left")
         late = F.col("watermark").isNotNull() & (F.col("scheduled_departure") < F.col("watermark"))
+        late_records.commit(rows.where(late).select(
+            "feed_file", "line_no", "received_at", "flight_id", "scheduled_departure", "status", "watermark"), epoch)
         day_counts = rows.groupBy(F.to_date("scheduled_departure").alias("day")).agg(
             F.sum(F.when(~late, 1).otherwise(0)).cast("long").alias("departures"),
             F.sum(F.when(~late & (normalized_label("status") == "delayed"), 1).otherwise(0)).cast("long").alias("delayed"),
@@ -252,6 +255,12 @@ def daily_delays(spark: SparkSession, target_dir: str) -> DataFrame:
     return SnapshotTable(spark, f"{target_dir}/days").current().select("day", "departures", "delayed", "dropped")
 
 
+def dropped_late_records(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """The side output: every record dropped behind its file's watermark."""
+    table = EpochAppendTable(spark, f"{target_dir}/late_records")
+    return table.read() if table.epochs() else None
+
+
 __all__ = [
     "booking_ingest", "landed_bookings", "flight_status_stream", "departure_status",
     "flight_status_counts_stream", "status_counts", "operations_per_airport_streams",
