@@ -8,6 +8,7 @@ logistic regression, centroid sums for k-means).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -52,8 +53,10 @@ def feedback_driver_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = VectorAssembler(inputCols=OTHER_SCORES, outputCol="features").transform(
         b.select(*FEEDBACK_COLUMNS)
     ).select("features", F.col("overall_experience_feedback").cast("double").alias("label"))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     model = LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0, standardization=False,
                              fitIntercept=True).fit(data)
+    data.unpersist()
     names = ["intercept"] + [c[: -len("_feedback")] for c in OTHER_SCORES] + ["r2"]
     values = [float(model.intercept)] + [float(w) for w in model.coefficients] + [float(model.summary.r2)]
     return spark.createDataFrame(list(zip(names, values)), "term string, coefficient double")
@@ -81,6 +84,8 @@ def predict_overall_experience(spark: SparkSession, tables_dir: str) -> DataFram
         LogisticRegression(family="multinomial", maxIter=100, regParam=0.0),
     ])
     held = F.col("line_no") % 5 == 0
+    # Iterative training reads its input once per iteration: keep it.
+    b = b.persist(StorageLevel.MEMORY_AND_DISK)
     model = pipeline.fit(b.where(~held))
     scored = model.transform(b.where(held))
     return scored.select(
@@ -111,6 +116,8 @@ def predict_departure_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
         VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["duration"], outputCol="features"),
         LogisticRegression(labelCol="label", maxIter=100, regParam=0.01),
     ])
+    # Iterative training reads its input once per iteration: keep it.
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     model = pipeline.fit(data.where(~F.col("_held")).withColumn("label", F.col("label").cast("double")))
     scored = model.transform(data.where(F.col("_held")).withColumn("label", F.col("label").cast("double")))
     return scored.select(
@@ -132,6 +139,7 @@ def passenger_segments(spark: SparkSession, tables_dir: str, k: int = SEGMENTS,
         F.coalesce(F.col(c).cast("double"), F.lit(float(means[c] or 0.0))).alias(c) for c in FEEDBACK_COLUMNS
     ])
     features = VectorAssembler(inputCols=FEEDBACK_COLUMNS, outputCol="features").transform(filled)
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)
     assigned = model.transform(features).select(*BOOKING_KEY_OUT, *FEEDBACK_COLUMNS, F.col("segment").cast("int"))
     profile = assigned.groupBy("segment").agg(

@@ -26,9 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if math.isinf(v):
-            return v
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, bool):
@@ -37,7 +35,20 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), x if x is not None else 0) for x in row)
+    def part(x):
+        if isinstance(x, float) and not math.isinf(x):
+            x = float(f"{x:.6g}")
+        return (x is None, str(type(x).__name__), x if x is not None else 0)
+
+    return tuple(part(x) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-12, abs_tol=0.0)
+    return a == b
 
 
 def rows_of_spark(df):
@@ -56,4 +67,4 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     want = sorted(rows_of_sql(con, sql), key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), (g, w)
