@@ -111,3 +111,40 @@ def ordered_row_number(
     return numbered.withColumn(
         out, (F.col(_LOCAL) + F.coalesce(F.col("_offset"), F.lit(0))).cast("long")
     ).drop(_PART, _POS, _LOCAL, "_offset")
+
+
+# Lines per chunk when numbering records in arrival order: every numbering
+# group holds at most this many rows.
+CHUNK_LINES = 100_000
+
+
+def arrival_row_number(
+    df: DataFrame,
+    file_order: list[str],
+    line_col: str = "line_no",
+    out: str = "rn",
+    chunk_lines: int = CHUNK_LINES,
+) -> DataFrame:
+    """Number rows 1, 2, ... over the whole frame in (file_order..., line) order.
+
+    Each file is cut into chunks of ``chunk_lines`` line numbers; rows are
+    numbered inside their (file, chunk) with a window whose groups hold at
+    most ``chunk_lines`` rows, so a file holding a third of all rows is spread
+    over many tasks. Each chunk's offset is the running total of the row
+    counts of the chunks before it, computed on the chunk-count table (one
+    row per chunk). Every step is a deterministic function of the data, so
+    nothing needs to be materialized. ``(file_order..., line_col)`` must be
+    unique per row.
+    """
+    keyed = df.withColumn("_chunk", F.floor(F.col(line_col) / F.lit(chunk_lines)).cast("long"))
+    groups = [*file_order, "_chunk"]
+    counts = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    # The running total walks the chunk-count table, one row per chunk.
+    before = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(*groups).orderBy(line_col))
+    from tarmac.operators.joins import broadcast_if_small
+
+    numbered = keyed.withColumn("_local", local).join(broadcast_if_small(offsets), groups, "inner")
+    return numbered.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")).select(
+        *df.columns, out)

@@ -73,3 +73,19 @@ def test_broadcast_only_when_small(spark):
     big = spark.range(100)
     assert "broadcast" in broadcast_if_small(small, max_rows=10).join(big, "id")._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in broadcast_if_small(big, max_rows=10).join(small, "id")._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_arrival_numbering_equals_a_global_sort(spark):
+    import datetime as dt
+
+    from tarmac.operators.numbering import arrival_row_number
+
+    random.seed(5)
+    rows = []
+    for f in range(6):
+        lines = random.sample(range(2, 400), 60 if f else 250)
+        rows += [(dt.datetime(2024, 1, 1 + f % 3), f"file{f}", line) for line in lines]
+    df = spark.createDataFrame(rows, "received_at timestamp_ntz, feed_file string, line_no long")
+    got = arrival_row_number(df, ["received_at", "feed_file"], "line_no", out="k", chunk_lines=37)
+    want = df.withColumn("k", F.row_number().over(Window.orderBy("received_at", "feed_file", "line_no")).cast("long"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
