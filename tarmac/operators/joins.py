@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +15,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
     The check runs a count limited to ``max_rows + 1`` rows, so it is cheap
     even when the side turns out large; a large side is left to the shuffle
-    join (and to adaptive execution's own runtime broadcast decision).
+    join (and to adaptive execution's own runtime broadcast decision). The
+    side is kept while it is checked, so the join reads the rows the check
+    computed instead of computing them again.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
     return df
