@@ -59,3 +59,18 @@ def test_full_star_load_counts_equal_each_job(spark, small_dir, scratch):
 
 def test_full_star_load_matches_sql(spark, small_dir, scratch):
     assert_same_rows(star.full_star_load(spark, small_dir, scratch + "/wh2"), small_dir, star.FULL_STAR_LOAD_SQL)
+
+
+def test_full_star_load_names_the_failing_step(spark, scratch):
+    import os
+
+    import pytest
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    with pytest.raises(star.StepFailed) as failure:
+        star.full_star_load(spark, odd, scratch + "/wh_odd")
+    assert failure.value.step == "transform_passengers"
+    written = os.listdir(scratch + "/wh_odd")
+    assert "extract_passengers" in written and "load_fact" not in written
