@@ -34,7 +34,9 @@ BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 # Estimates lie within about 0.03 of the similarity; pairs this far below the threshold are dropped.
-MARGIN = 0.2
+MARGIN = 0.15
+# Classes compared with each other at once.
+BLOCK = 128
 
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
@@ -195,6 +197,75 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "t_a", "t_b").mapInArrow(confirm, pairs.schema)
 
 
+def _links_between(apart: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that join different components of a band.
+
+    ``apart`` has each band's classes with their component ``label``, the band's largest
+    component ``top`` and its size ``n``. Classes outside the largest component meet all
+    others of the band, packed into blocks of about ``BLOCK`` classes, so that a band of any
+    size is spread over many tasks and only links leave them. A pair that shares several
+    bands is compared in the first. Within a block, pairs that links already join are skipped.
+    """
+    rows = apart.join(sketches.select(F.col("doc_id").alias("a"), "registers"), "a").join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("a"), F.ceil(F.col("n") / BLOCK)))
+
+    def packed(some: DataFrame, name: str) -> DataFrame:
+        return some.groupBy("band", "block").agg(F.collect_list(F.struct("a", "label", "top", "registers", "text")).alias(name)).drop("block")
+
+    def compare(batches):
+        for batch in batches:
+            for row in range(len(batch)):
+                band = batch["band"][row].as_py()
+                found = _joining(band, batch["x"][row].values, batch["y"][row].values, width, percent)
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+
+    pairs = materialize(packed(rows.where("label != top"), "x"), "fewer").join(materialize(packed(rows, "y"), "all"), "band")
+    return pairs.mapInArrow(compare, "a long, b long")
+
+
+def _joining(band: int, x: pa.StructArray, y: pa.StructArray, width: int, percent: int) -> list[tuple[int, int]]:
+    """Links between the classes of two blocks, as few as join their components."""
+    sides = []
+    for block in (x, y):
+        registers = np.frombuffer(b"".join(block.field("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        sides.append((block.field("a").to_numpy(), block.field("label").to_numpy(), registers, band_keys(registers)))
+    (a, label_a, reg_a, keys_a), (b, label_b, reg_b, keys_b) = sides
+    top = y.field("top")[0].as_py()
+    i, j = np.nonzero((label_a[:, None] != label_b) & ((label_b == top) | (a[:, None] < b)))
+    first = np.argmax(keys_a[i] == keys_b[j], axis=1)
+    here = keys_a[i, first] == band
+    i, j = i[here], j[here]
+    near = (reg_a[i] == reg_b[j]).mean(1) >= percent / 100 - MARGIN
+    root: dict[int, int] = {}
+
+    def find(label: int) -> int:
+        while label in root:
+            label = root[label]
+        return label
+
+    sets: dict[tuple[int, int], np.ndarray] = {}
+
+    def members(side: int, k: int) -> np.ndarray:
+        if (side, k) not in sets:
+            (_, words), = hashed_texts((x, y)[side].field("text").slice(k, 1), SPACE)
+            sets[side, k], = shingle_sets(words, width)
+        return sets[side, k]
+
+    found = []
+    for k, m in zip(i[near].tolist(), j[near].tolist()):
+        one, other = find(int(label_a[k])), find(int(label_b[m]))
+        if one != other:
+            p, q = members(0, k), members(1, m)
+            if 100 * min(len(p), len(q)) < percent * max(len(p), len(q)):
+                continue
+            both = len(np.intersect1d(p, q, assume_unique=True))
+            if 100 * both >= percent * (len(p) + len(q) - both):
+                found.append((int(a[k]), int(b[m])))
+                root[one] = other
+    return found
+
+
 def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH,
                           percent: int = PERCENT) -> DataFrame:
     """The near-duplicate group of every document.
@@ -224,30 +295,23 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     shared = materialize(banded.join(materialize(shared, "shared-bands"), "band"), "band-members")
     involved = materialize(
         docs.join(shared.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "band-texts")
-    threshold = percent / 100 - MARGIN
-
-    def links(pairs: DataFrame) -> DataFrame:
-        likely = materialize(_likely(pairs, single, threshold), "likely-pairs")
-        return materialize(_confirmed(likely, involved, width, percent), "links")
 
     weight = materialize(shared.groupBy("a").agg(F.sum("n").alias("weight")), "band-weights")
     hubs = (shared.join(weight, "a").groupBy("band").agg(F.max(F.struct("weight", (-F.col("a")).alias("least"))).alias("hub"))
             .select("band", (-F.col("hub.least")).alias("b")))
     to_hub = materialize(shared.join(materialize(hubs, "hubs"), "band").where("a != b").select("a", "b").distinct(), "hub-pairs")
-    found = links(to_hub)
+    likely = materialize(_likely(to_hub, single, percent / 100 - MARGIN), "likely-pairs")
+    found = materialize(_confirmed(likely, involved, width, percent), "links")
     nodes = shared.select(F.col("a").alias("v")).distinct()
     component = materialize(connected_components(nodes, found, "a", "b"), "components")
 
     # Classes of one band that are still apart: all but its largest component meet the others.
     apart = materialize(shared.join(component.withColumnRenamed("v", "a"), "a").select("band", "a", "label"), "band-components")
     size = apart.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
-    largest = size.groupBy("band").agg(F.max(F.struct("n", "label")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    apart = materialize(apart.join(materialize(largest.select("band", F.col("top.label").alias("top")), "split-bands"), "band"), "apart")
-    fewer = apart.where("label != top")
-    rest = fewer.alias("x").join(apart.alias("y"), "band").where("x.label != y.label and (y.label = y.top or x.a < y.a)")
-    rest = rest.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
-    known = to_hub.unionByName(to_hub.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more = links(materialize(rest, "cross-pairs").join(known, ["a", "b"], "left_anti"))
+    split = size.groupBy("band").agg(
+        F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    apart = materialize(apart.join(materialize(split.select("band", "n", F.col("top.label").alias("top")), "split-bands"), "band"), "apart")
+    more = materialize(_links_between(apart, single, involved, width, percent), "more-links")
     if not more.isEmpty():
         component = materialize(connected_components(nodes, found.unionByName(more), "a", "b"), "components")
     return members.join(component.select(F.col("v").alias("class_id"), "label"), "class_id", "left").select(
