@@ -28,7 +28,7 @@ LONGEST = max(ORDERS)
 END = 0xFF  # ends a text; no UTF-8 text holds it
 STRENGTHS = np.array([0.6, 0.85, 1.0, 1.15], np.float32)
 STRETCH, SHIFT = 256, 0.02
-SLICE = 1 << 21
+SLICE = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -104,15 +104,16 @@ def _steps(tree: Tree, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
 
 def count(tree: Tree, texts: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """How often each branch followed in each slot, over slices of texts given as bytes and offsets."""
-    counts = np.zeros(2 * SLOTS, np.int64)
+    counts = np.zeros(2 * SLOTS, np.uint32)
     for data, offsets in texts:
         window, times = np.unique(windows(data, offsets)[0], return_counts=True)
-        for start in range(0, len(window), 1 << 17):
-            owner, branch, _, slots = _steps(tree, window[start : start + (1 << 17)])
-            weight = times[start : start + (1 << 17)][owner]
+        times = times.astype(np.uint32)
+        for start in range(0, len(window), 1 << 16):
+            owner, branch, _, slots = _steps(tree, window[start : start + (1 << 16)])
+            weight = times[start : start + (1 << 16)][owner]
             for row in slots:
                 np.add.at(counts, 2 * row + branch, weight)
-    return counts.astype(np.uint32)
+    return counts
 
 
 @dataclass

@@ -49,8 +49,8 @@ def shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
     A text of fewer words than ``width`` has its whole word sequence as its only shingle.
     """
     rolled = words.hashes.copy()
-    for k in range(1, width):
-        rolled[: len(rolled) - k] = mix(rolled[: len(rolled) - k] * _ORDER + words.hashes[k:])
+    for k in range(1, min(width, len(rolled))):
+        rolled[:-k] = mix(rolled[:-k] * _ORDER + words.hashes[k:])
     for first, past in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
         if past - first >= width:
             found = np.sort(rolled[first : past - width + 1])
