@@ -72,11 +72,12 @@ def lenient_double(c: Column | str) -> Column:
     """Read decimal text as a double; anything unreadable gives null.
 
     '2.5', '1e1' and 'inf' are read; '', 'NaN', text with letters or a comma,
-    and a Java-style trailing 'd' or 'f' type suffix ('2d') give null.
+    hexadecimal numbers ('0x1p3') and a trailing 'd' or 'f' type suffix ('2d')
+    give null.
     """
     c = _col(c)
     value = c.try_cast("double")
-    suffixed = c.rlike(r"[0-9.]\s*[dDfF]\s*$")
+    suffixed = c.rlike(r"[0-9.]\s*[dDfF]\s*$|[xXpP]")
     return F.when(~suffixed & ~F.isnan(value), value)
 
 

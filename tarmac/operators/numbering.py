@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.config import materialize
-from tarmac.operators.joins import broadcast_if_small
 
 _PART = "_slice"
 _POS = "_slice_pos"
@@ -144,6 +143,6 @@ def arrival_row_number(
     before = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = F.row_number().over(Window.partitionBy(*groups).orderBy(line_col))
-    numbered = keyed.withColumn("_local", local).join(broadcast_if_small(offsets), groups, "inner")
+    numbered = keyed.withColumn("_local", local).join(offsets, groups, "inner")
     return numbered.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")).select(
         *df.columns, out)

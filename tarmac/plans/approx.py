@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import broadcast_if_small
 from tarmac.plans.feedback import bookings_by_route, flight_airlines
 from tarmac.plans.layers import FeedLayers
 
@@ -26,7 +25,7 @@ def approx_distinct_travellers(spark: SparkSession, tables_dir: str, rsd: float
     """Estimated distinct travellers (name and birth date) per airline."""
     layers = FeedLayers(spark, tables_dir)
     people = layers.bookings.where(F.col("dob").isNotNull()).select("flight_id", "first_name", "last_name", "dob")
-    joined = people.join(broadcast_if_small(flight_airlines(layers.flights)), "flight_id", "inner")
+    joined = people.join(flight_airlines(layers.flights), "flight_id", "inner")
     traveller = F.struct("first_name", "last_name", "dob")
     return joined.groupBy("airline").agg(F.approx_count_distinct(traveller, rsd).alias("travellers"))
 

@@ -48,15 +48,19 @@ CSV_READ_OPTIONS = {
 def _double_text(c: Column) -> Column:
     """Shortest round-trip decimal text of a double ('2.5', '13.0'), null kept.
 
-    Spark prints very large and very small doubles in scientific notation;
-    those in decimal(38, 18) range are rewritten as plain decimals with the
-    trailing zeros dropped (one digit always stays after the point).
+    Spark prints very large and very small doubles with an exponent ('1.25E-5');
+    their digits are moved to where they belong ('0.0000125').
     """
     text = c.cast("string")
-    plain = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    scientific = text.contains("E") & c.cast("decimal(38,18)").isNotNull()
-    return F.when(scientific, plain).otherwise(text)
+    parts = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    group = lambda k: F.regexp_extract(text, parts, k)
+    digits = F.regexp_replace(F.concat(group(2), group(3)), "0+$", "")
+    # Digits before the point; only rows with an exponent get here.
+    whole = F.when(text.rlike(parts), group(4).cast("int") + 1).otherwise(1)
+    padded = F.rpad(digits, F.greatest(F.length(digits), whole + 1), "0")
+    large = F.concat(F.substring(padded, F.lit(1), whole), F.lit("."), F.substring(padded, whole + 1, F.length(padded)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
+    return F.when(text.rlike(parts), F.concat(group(1), F.when(whole > 0, large).otherwise(small))).otherwise(text)
 
 
 def csv_lines(df: DataFrame) -> DataFrame:

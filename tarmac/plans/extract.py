@@ -61,11 +61,10 @@ def landable_bookings(booking_feed: DataFrame) -> DataFrame:
         F.lit("booking record with more than 22 fields: "),
         F.col("feed_file"), F.lit(":"), F.col("line_no").cast("string"),
     )
-    return (
-        records.where(fail_if(F.col("n_fields") > width, message))
-        .where(F.col("n_fields") == width)
-        .select(*BOOKING_EXTRACT_COLUMNS)
-    )
+    # One predicate, so that no filter beside the check lets Spark drop it.
+    n = F.col("n_fields")
+    full_width = F.when(n > width, F.raise_error(message).cast("boolean")).otherwise(n == width)
+    return records.where(full_width).select(*BOOKING_EXTRACT_COLUMNS)
 
 
 def new_booking_rows(booking_feed: DataFrame, target: DataFrame | None = None) -> DataFrame:
@@ -94,7 +93,7 @@ def operation_extract_rows(operation_lines: DataFrame) -> DataFrame:
         F.lit("operation record with fewer than seven fields: "),
         F.col("feed_file"), F.lit(":"), F.col("line_no").cast("string"),
     )
-    short = field_count("record") < len(OPERATION_FIELDS)
+    short = field_count("record", len(OPERATION_FIELDS)) < len(OPERATION_FIELDS)
     return records.where(fail_if(short, message)).select(
         *RECORD_KEY, *csv_fields("record", OPERATION_FIELDS)
     )

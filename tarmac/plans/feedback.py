@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.cleaning import normalized_code, normalized_label
-from tarmac.operators.joins import broadcast_if_small
 from tarmac.plans.layers import FeedLayers
 from tarmac.plans.layers_sql import BOOKING_LAYERS, FLIGHT_LAYERS, with_layers
 from tarmac.schemas import FEEDBACK_COLUMNS, INGEST_ORDER
@@ -38,7 +37,7 @@ def flight_routes(flights: DataFrame) -> DataFrame:
 
 def bookings_by_route(layers: FeedLayers) -> DataFrame:
     """Each booking once under each route its flight number flies."""
-    return layers.bookings.join(broadcast_if_small(flight_routes(layers.flights)), "flight_id", "inner")
+    return layers.bookings.join(flight_routes(layers.flights), "flight_id", "inner")
 
 
 def feedback_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def feedback_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feedback_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airlines ranked by mean overall experience of their bookings."""
     layers = FeedLayers(spark, tables_dir)
-    joined = layers.bookings.join(broadcast_if_small(flight_airlines(layers.flights)), "flight_id", "inner")
+    joined = layers.bookings.join(flight_airlines(layers.flights), "flight_id", "inner")
     per_airline = joined.groupBy("airline").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.avg("overall_experience_feedback").alias("avg_overall"),
@@ -100,7 +99,7 @@ def delay_impact_on_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     rates = layers.flights.groupBy("flight_id").agg(
         F.avg(F.when(normalized_label("status") == "delayed", 1.0).otherwise(0.0)).alias("delay_rate")
     ).select("flight_id", (F.floor(F.col("delay_rate") * 10) / 10).cast("double").alias("band"))
-    joined = layers.bookings.join(broadcast_if_small(rates), "flight_id", "inner")
+    joined = layers.bookings.join(rates, "flight_id", "inner")
     return joined.groupBy("band").agg(
         F.countDistinct("flight_id").alias("flights"),
         F.count(F.lit(1)).alias("bookings"),
@@ -252,7 +251,7 @@ def late_arriving_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = FeedLayers(spark, tables_dir)
     last = layers.flights.groupBy("flight_id").agg(F.max("scheduled_departure").alias("_last"))
     ext = layers.passengers_ext.select("feed_file", "received_at", "flight_id")
-    joined = ext.join(broadcast_if_small(last), "flight_id", "left")
+    joined = ext.join(last, "flight_id", "left")
     return joined.groupBy("feed_file").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("bookings"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.calendar import iso_weekday
 from tarmac.functions.cleaning import normalized_code, normalized_label, strip
-from tarmac.operators.joins import broadcast_if_small
 from tarmac.plans.dimensions import flight_dimension
 from tarmac.plans.extract import flight_extract_rows
 from tarmac.plans.layers import FeedLayers
@@ -199,11 +198,10 @@ def flights_without_operations(spark: SparkSession, tables_dir: str) -> DataFram
 def operations_without_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ground operations whose flight id is empty or unknown to the flight feed."""
     layers = FeedLayers(spark, tables_dir)
-    known = broadcast_if_small(layers.flights.select(strip("flight_id").alias("_fid")).distinct())
-    ops = layers.operations.withColumn("_fid", strip("flight_id"))
-    unknown = ops.join(known, "_fid", "left_anti")
-    empty = ops.where(F.col("flight_id") == "")
-    return unknown.unionByName(empty).dropDuplicates(["feed_file", "line_no"]).select(
+    known = layers.flights.select(strip("flight_id").alias("_fid")).distinct()
+    # An empty id becomes null, which matches no flight.
+    ops = layers.operations.withColumn("_fid", F.nullif(strip("flight_id"), F.lit("")))
+    return ops.join(known, "_fid", "left_anti").select(
         "feed_file", "line_no", "operation_id", "flight_id", "airport_code"
     )
 

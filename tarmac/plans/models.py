@@ -8,7 +8,6 @@ logistic regression, centroid sums for k-means).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -18,6 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.config import materialize
 from tarmac.functions.calendar import iso_weekday
 from tarmac.functions.cleaning import normalized_code, normalized_label
 from tarmac.plans.layers import FeedLayers
@@ -29,6 +29,9 @@ BOOKING_KEY_OUT = ["first_name", "last_name", "dob", "flight_id"]
 # Departures on or after this day are held out when learning delays.
 DELAY_HOLDOUT_START = "2024-11-01"
 
+# Departures at the overall delay rate that a flight's own record is mixed with.
+RATE_WEIGHT = 20.0
+
 # Number of booking segments found by k-means.
 SEGMENTS = 4
 
@@ -53,10 +56,9 @@ def feedback_driver_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = VectorAssembler(inputCols=OTHER_SCORES, outputCol="features").transform(
         b.select(*FEEDBACK_COLUMNS)
     ).select("features", F.col("overall_experience_feedback").cast("double").alias("label"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = materialize(data, "model-input")
     model = LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0, standardization=False,
                              fitIntercept=True).fit(data)
-    data.unpersist()
     names = ["intercept"] + [c[: -len("_feedback")] for c in OTHER_SCORES] + ["r2"]
     values = [float(model.intercept)] + [float(w) for w in model.coefficients] + [float(model.summary.r2)]
     return spark.createDataFrame(list(zip(names, values)), "term string, coefficient double")
@@ -85,7 +87,7 @@ def predict_overall_experience(spark: SparkSession, tables_dir: str) -> DataFram
     ])
     held = F.col("line_no") % 5 == 0
     # Iterative training reads its input once per iteration: keep it.
-    b = b.persist(StorageLevel.MEMORY_AND_DISK)
+    b = materialize(b.select(*BOOKING_KEY_OUT, "overall_experience_feedback", "line_no", "label", *cats, *numeric), "model-input")
     model = pipeline.fit(b.where(~held))
     scored = model.transform(b.where(held))
     return scored.select(
@@ -111,13 +113,23 @@ def predict_departure_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("travel_duration_hours"), F.lit(0.0)).alias("duration"),
         (dep >= F.lit(DELAY_HOLDOUT_START).cast("timestamp_ntz")).alias("_held"),
     ).withColumn("duration", F.when(F.abs(F.col("duration")) == float("inf"), 0.0).otherwise(F.col("duration")))
-    cats = ["flight_id", "airline", "route", "hour", "weekday"]
+    data = materialize(data, "model-input")
+    # A flight number's own delay rate stands for it: one number, however many flights there are. A training
+    # row leaves itself out, and flights with few departures lean on the overall rate.
+    past = data.where(~F.col("_held"))
+    overall = past.agg(F.avg("label")).first()[0] or 0.0
+    history = past.groupBy("flight_id").agg(F.sum("label").alias("_late"), F.count(F.lit(1)).alias("_n"))
+    own = F.when(F.col("_held"), 0).otherwise(1)
+    late, n = (F.coalesce(c, F.lit(0)) - own * x for c, x in ((F.col("_late"), F.col("label")), (F.col("_n"), F.lit(1))))
+    rate = (late + RATE_WEIGHT * overall) / (n + RATE_WEIGHT)
+    data = data.join(history, "flight_id", "left").withColumn("flight_rate", rate).drop("_late", "_n")
+    cats = ["airline", "route", "hour", "weekday"]
     pipeline = Pipeline(stages=_categorical(cats) + [
-        VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["duration"], outputCol="features"),
+        VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["duration", "flight_rate"], outputCol="features"),
         LogisticRegression(labelCol="label", maxIter=100, regParam=0.01),
     ])
     # Iterative training reads its input once per iteration: keep it.
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = materialize(data, "model-input")
     model = pipeline.fit(data.where(~F.col("_held")).withColumn("label", F.col("label").cast("double")))
     scored = model.transform(data.where(F.col("_held")).withColumn("label", F.col("label").cast("double")))
     return scored.select(
@@ -139,7 +151,7 @@ def passenger_segments(spark: SparkSession, tables_dir: str, k: int = SEGMENTS,
         F.coalesce(F.col(c).cast("double"), F.lit(float(means[c] or 0.0))).alias(c) for c in FEEDBACK_COLUMNS
     ])
     features = VectorAssembler(inputCols=FEEDBACK_COLUMNS, outputCol="features").transform(filled)
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    features = materialize(features, "model-input")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)
     assigned = model.transform(features).select(*BOOKING_KEY_OUT, *FEEDBACK_COLUMNS, F.col("segment").cast("int"))
     profile = assigned.groupBy("segment").agg(

@@ -20,15 +20,22 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# Quoted spans, with doubled quotes inside, as they appear in CSV text.
-QUOTED_SPAN = r'"([^"]|"")*"'
+# Stands after the last field while a record is parsed, to tell where it ends.
+END_MARK = "\u0001end"
 
 
-def field_count(record: Column | str) -> Column:
-    """Number of fields in one CSV record (commas outside quotes, plus one)."""
+def _parsed(record: Column | str, fields: int) -> list[Column]:
+    """The first ``fields`` + 1 fields of a record with the end mark behind it."""
     r = F.col(record) if isinstance(record, str) else record
-    bare = F.regexp_replace(r, QUOTED_SPAN, "")
-    return (F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1).cast("int")
+    names = [f"f{i}" for i in range(fields + 1)]
+    parsed = F.from_csv(F.concat(r, F.lit("," + END_MARK)), ", ".join(f"{n} string" for n in names), CSV_READ_OPTIONS)
+    return [parsed[n] for n in names]
+
+
+def field_count(record: Column | str, most: int) -> Column:
+    """Number of fields in one CSV record as the CSV parser splits it; ``most`` + 1 stands for any larger number."""
+    place = F.array_position(F.array(*_parsed(record, most)), END_MARK)
+    return F.when(place > 0, place - 1).otherwise(most + 1).cast("int")
 
 
 def csv_fields(record: Column | str, names: list[str]) -> list[Column]:
@@ -37,10 +44,7 @@ def csv_fields(record: Column | str, names: list[str]) -> list[Column]:
     Fields past the last name are ignored. An empty field is ''; the caller
     checks the field count, so no field in range is missing.
     """
-    r = F.col(record) if isinstance(record, str) else record
-    ddl = ", ".join(f"`{n}` string" for n in names)
-    parsed = F.from_csv(r, ddl, CSV_READ_OPTIONS)
-    return [F.coalesce(parsed[n], F.lit("")).alias(n) for n in names]
+    return [F.coalesce(c, F.lit("")).alias(n) for c, n in zip(_parsed(record, len(names)), names)]
 
 
 def is_blank(record: Column | str) -> Column:

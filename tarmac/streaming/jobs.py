@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.cleaning import feedback_score, normalized_label, strip
-from tarmac.operators.joins import broadcast_if_small
 from tarmac.plans.extract import new_booking_rows, operation_extract_rows
 from tarmac.plans.flights import STATUS_COLUMNS, merge_status, status_updates
 from tarmac.schemas import RECORD_KEY
@@ -229,7 +228,7 @@ def daily_delays_stream(spark: SparkSession, source_dir: str, target_dir: str, c
             seen = F.greatest(seen, F.lit(carried).cast("timestamp_ntz"))
         # The window runs over one row per file of this batch.
         marks = per_file.select("feed_file", (seen - F.expr(f"INTERVAL {DELAY_WATERMARK}")).alias("watermark"))
-        rows = typed.join(broadcast_if_small(marks), "feed_file", "left")
+        rows = typed.join(marks, "feed_file", "left")
         late = F.col("watermark").isNotNull() & (F.col("scheduled_departure") < F.col("watermark"))
         late_records.commit(rows.where(late).select(
             "feed_file", "line_no", "received_at", "flight_id", "scheduled_departure", "status", "watermark"), epoch)

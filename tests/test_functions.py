@@ -107,7 +107,7 @@ def test_csv_record_split(spark):
     records = ['"x""y","p,q", z ,a,b,c,d,e', 'a,,"",d,e,f,g', 'OP1,AP1,T,FL1,t,"Padre, U\nlmi",555']
     df = spark.createDataFrame([(r,) for r in records], "r string")
     names = [f"f{i}" for i in range(7)]
-    out = df.select(field_count("r").alias("n"), *csv_fields("r", names)).collect()
+    out = df.select(field_count("r", 10).alias("n"), *csv_fields("r", names)).collect()
     assert [r.n for r in out] == [8, 7, 7]
     assert [out[0].f0, out[0].f1, out[0].f2] == ['x"y', "p,q", " z "]
     assert [out[1].f1, out[1].f2] == ["", ""]

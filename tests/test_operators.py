@@ -7,7 +7,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import first_per_key, insert_if_absent
-from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.numbering import ordered_row_number
 from tarmac.plans.dimensions import flight_dimension
 from tarmac.plans.facts import departure_ordinals
@@ -68,13 +67,6 @@ def test_delay_lookup_pairs_exact_codes(spark):
                    ("FL4", None, "blank code"), ("FL5", None, "no code")]
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert "broadcast" in broadcast_if_small(small, max_rows=10).join(big, "id")._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in broadcast_if_small(big, max_rows=10).join(small, "id")._jdf.queryExecution().analyzed().toString().lower()
-
-
 def test_arrival_numbering_equals_a_global_sort(spark):
     import datetime as dt
 
