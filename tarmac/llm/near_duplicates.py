@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.config import materialize
 from tarmac.llm.wordhash import SPACE, Words, hashed_texts, mix
@@ -129,8 +130,8 @@ def _fixed(values: np.ndarray, width: int) -> pa.Array:
 
 
 def _sketch(docs: DataFrame, width: int) -> DataFrame:
-    schema = docs.select(F.col("doc_id"), *[F.lit(0).cast("long").alias(c) for c in ("n_shingles", "set_1", "set_2")],
-                         F.array(F.lit(0).cast("long")).alias("bands"), F.lit(b"").alias("registers")).schema
+    columns = "n_shingles long, set_1 long, set_2 long, bands array<long>, registers binary"
+    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *T.StructType.fromDDL(columns)])
 
     def sketch(batches):
         for batch in batches:
