@@ -74,3 +74,15 @@ def test_full_star_load_names_the_failing_step(spark, scratch):
     assert failure.value.step == "transform_passengers"
     written = os.listdir(scratch + "/wh_odd")
     assert "extract_passengers" in written and "load_fact" not in written
+
+
+def test_months_are_ranges_that_reach_the_scan(spark, scratch):
+    rows = [(1, "2023-12-31 23:59:59"), (2, "2024-01-01 00:00:00"), (3, "2023-12-01 00:00:00"), (4, None), (5, "2023-11-30 12:00:00")]
+    made = spark.createDataFrame(rows, "id int, t string").selectExpr("id", "cast(t as timestamp_ntz) as received_at")
+    made.write.parquet(scratch + "/arrivals")
+    feed = spark.read.parquet(scratch + "/arrivals")
+    months = landing.arrival_months(feed)
+    found = [sorted(r.id for r in feed.where(landing.arrived_in(feed, m)).collect()) for m in months]
+    assert found == [[4], [5], [1, 3], [2]]
+    plan = feed.where(landing.arrived_in(feed, months[2]))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(received_at" in plan and "LessThan(received_at" in plan
