@@ -1,114 +1,115 @@
 """Mix documents of several sources to target weights by Pfair scheduling.
 
-Every source's documents are cut into blocks. In a period, source i supplies a fixed
-quota of blocks; its k-th block may be placed from slot ``floor(k / w)`` on and is due
-by slot ``ceil((k + 1) / w)``, where w is its quota's share of the period. Earliest
-deadline first then keeps every source within less than one block of its target at
-every slot. When a source runs out, the others go on at the same ratio to each other,
-so no document is dropped or repeated.
-
-A period's schedule depends on the quotas alone, so it is computed once for each run of
-equal periods; documents find their place by joining that small table.
+Every source's documents are cut into blocks. If all sources flowed steadily at their weights,
+block k of a source would flow between two moments, worked out from k, the exact weight and the
+moments at which other sources run dry. The block may be placed from the slot of the first moment
+on and is due by that of the second. Earliest deadline first then keeps every source within less
+than one block of its target at every slot, however long the mix. When a source runs out, the
+others go on at the same ratio to each other, so no document is dropped or repeated.
+
+Slots are dealt one after another, which takes a few microseconds per block; the documents
+themselves are numbered by many tasks and find their place by joining the blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from bisect import bisect_right
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import accumulate, islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.config import materialize
+from tarmac.config import materialize, scratch_path
 from tarmac.sources.tables import read_table
 
 BLOCK = 8
-# Blocks that a period holds, about; weights are kept to this precision.
-PERIOD = 400
 # Without given weights, a source's weight is its size to this power: small sources gain.
 TEMPERATURE = 0.5
 # Rows numbered in one group, about.
 CHUNK = 512
-
-
-def _schedule() -> Column:
-    """Source numbers in the order in which a period places their blocks.
-
-    ``quota`` holds each source's blocks in the period and ``total`` their sum. At each slot, the sources
-    whose next block is released compete, and the one whose block is due first wins (ties: smaller number).
-    """
-    released = "filter(sequence(0, size(quota) - 1), i -> s.placed[i] < quota[i] and s.placed[i] * total < (slot + 1) * quota[i])"
-    best = f"array_min(transform({released}, i -> struct(ceil((s.placed[i] + 1) * total / quota[i]) as due, i))).i"
-    placed = "transform(s.placed, (n, i) -> n + if(i = pick, 1L, 0L)) as placed, array_append(s.picks, pick) as picks"
-    return F.expr(
-        "aggregate(sequence(0, int(total) - 1), struct(transform(quota, q -> 0L) as placed, cast(array() as array<int>) as picks), "
-        f"(s, slot) -> transform(array({best}), pick -> struct({placed}))[0], s -> s.picks)")
-
-
-def _plan(sizes: DataFrame, weights: dict[str, float] | None, block: int) -> tuple[DataFrame, DataFrame]:
-    """Each source's quota and the starts of runs of equal periods; the slots of a period of each run.
-
-    Both grow with the number of sources, not of documents.
-    """
-    if weights is None:
-        weight = F.pow(F.col("n"), TEMPERATURE)
-    else:
-        given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.create_map()
-        weight = F.coalesce(F.element_at(given, F.substring("_source", 2, 1 << 30)).cast("double"), F.lit(0.0))
-    weighted = sizes.select("_source", "n", weight.alias("w"))
-    share = F.col("w") / F.greatest(F.sum("w").over(Window.partitionBy()), F.lit(1e-300))
-    quota = F.greatest(F.round(share * PERIOD), F.lit(1)).cast("long")
-    sources = weighted.select(
-        "_source", "n", quota.alias("quota"), F.ceil(F.col("n") / block).alias("blocks"),
-        (F.row_number().over(Window.orderBy("_source")) - 1).alias("number"))
-    # Periods change where a source places its last block, and after that.
-    last = F.expr("(blocks - 1) div quota")
-    whole = materialize(sources, "mix-sources")
-    one = whole.groupBy().agg(
-        F.array_sort(F.collect_list(F.struct("number", "n", "quota", "blocks"))).alias("all"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.array(last, last + 1, F.lit(0).cast("long")))))).alias("starts"))
-    runs = one.select("all", "starts", F.posexplode("starts").alias("run", "first"))
-    runs = runs.select(
-        "first", F.expr("try_element_at(starts, run + 2) - first").alias("periods"), "all",
-        F.expr("transform(all, s -> greatest(least(s.blocks - first * s.quota, s.quota), 0L))").alias("quota"))
-    runs = runs.withColumn("total", F.expr("aggregate(quota, 0L, (t, q) -> t + q)")).where("total > 0")
-    slots = runs.select("first", "periods", "all", F.posexplode(_schedule()).alias("slot", "number"))
-    order = Window.partitionBy("first").orderBy("slot")
-    slots = slots.withColumn("turn", F.row_number().over(Window.partitionBy("first", "number").orderBy("slot")) - 1)
-    # A source's last block may hold fewer documents.
-    held = F.expr(f"least({block}L, all[number].n - {block}L * (first * all[number].quota + turn))")
-    slots = slots.withColumn("held", held).withColumn("before", F.sum("held").over(order) - F.col("held"))
-    slots = materialize(slots.drop("all"), "mix-slots")
-    docs = slots.groupBy("first", "periods").agg(F.sum("held").alias("docs"))
-    earlier = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    docs = docs.select("first", "docs", F.coalesce(F.sum(F.col("docs") * F.col("periods")).over(earlier), F.lit(0)).alias("earlier"))
-    slots = slots.join(docs, "first").select("first", "number", "turn", "slot", "before", "docs", "earlier")
-    return whole.crossJoin(one.select("starts")), slots
+# Blocks held in memory while slots are dealt.
+PIECE = 1 << 20
+# Moments this close to a slot's edge are on it: sums of fractions are not exact.
+TINY = 1e-6
+
+
+def _dealt(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int]]:
+    """Source and block number for every slot in turn; all weights are above 0."""
+    order = sorted(range(len(blocks)), key=lambda i: blocks[i] / weights[i])
+    dry = [blocks[i] / weights[i] for i in order]
+    spent = [0, *accumulate(blocks[i] for i in order)]
+    flowing = [*accumulate(weights[i] for i in reversed(order))][::-1] + [0.0]
+
+    def moment(level: float) -> float:
+        """Slots used up when a source of weight 1 would have given ``level`` blocks."""
+        gone = bisect_right(dry, level)
+        return spent[gone] + level * flowing[gone]
+
+    waiting = [(0, i, 0) for i in range(len(blocks))]
+    heapify(waiting)
+    ready: list[tuple[int, int, int, int]] = []
+    for slot in range(sum(blocks)):
+        while waiting and (waiting[0][0] <= slot or not ready):
+            _, i, k = heappop(waiting)
+            end = moment((k + 1) / weights[i])
+            heappush(ready, (math.ceil(end - TINY), i, k, math.floor(end + TINY)))
+        _, i, k, following = heappop(ready)
+        yield i, k
+        if k + 1 < blocks[i]:
+            heappush(waiting, (following, i, k + 1))
+
+
+def _places(sizes: list[int], weights: list[float], block: int) -> Iterator[tuple[int, int, int]]:
+    """Every block in mixed order: its source, its number and how many documents stand before it."""
+    before = 0
+    # Sources of weight 0 follow when all others have run out.
+    for group, weight in (([i for i, w in enumerate(weights) if w > 0], weights), ([i for i, w in enumerate(weights) if not w > 0], [n**TEMPERATURE for n in sizes])):
+        for i, k in _dealt([-(-sizes[g] // block) for g in group], [weight[g] for g in group]):
+            yield group[i], k, before
+            before += min(block, sizes[group[i]] - k * block)
 
 
 def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, *, source: str = "source", block: int = BLOCK) -> DataFrame:
     """Every document row with its place in the mix, from 0, as ``position``.
 
-    ``weights`` maps sources to target weights in documents; a source without one, or with a very small one,
-    still gets a block per period. Without ``weights``, they follow the sources' sizes (see ``TEMPERATURE``).
+    ``weights`` maps sources to target weights in documents; sources without one come after all others.
+    Without ``weights``, they follow the sources' sizes (see ``TEMPERATURE``).
     Null is a source of its own. Rows of a source come in an order set by a hash, ties and repeated rows
     included. An empty table stays empty. A ``position`` column of the input is replaced.
     """
+    spark = docs.sparkSession
     keep = [c for c in docs.columns if c != "position"]
     named = docs.select(*keep, F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("_source"))
-    sizes = materialize(named.groupBy("_source").agg(F.count(F.lit(1)).alias("n")), "mix-sizes")
-    sources, slots = _plan(sizes, weights, block)
+    sizes = sorted(tuple(row) for row in named.groupBy("_source").agg(F.count(F.lit(1))).collect())
+    sources = spark.createDataFrame([(name, i, n, -(-n // CHUNK)) for i, (name, n) in enumerate(sizes)], "_source string, number int, n long, _chunks long")
+    given = [n**TEMPERATURE if weights is None else float(weights.get(name[1:], 0)) for name, n in sizes]
+    places = _places([n for _, n in sizes], given, block)
+    path = scratch_path(spark, "mix-blocks")
+    kinds = {"number": pa.int32(), "_block": pa.int64(), "before": pa.int64()}
+    piece = list(islice(places, PIECE))
+    while True:
+        columns = zip(*piece) if piece else ((), (), ())
+        spark.createDataFrame(pa.table({name: pa.array(c, kind) for (name, kind), c in zip(kinds.items(), columns)})).write.mode("append").parquet(path)
+        if not (piece := list(islice(places, PIECE))):
+            break
     content = F.xxhash64(*[F.col(c) for c, kind in docs.dtypes if c in keep and not kind.startswith("map")])
     # A source's rows are dealt to chunks by a hash, so that numbering a large source takes many tasks.
-    chunked = (named.withColumn("_hash", content).join(sources.select("_source", "number", "quota", "starts", F.ceil(F.col("n") / CHUNK).alias("_chunks")), "_source")
+    chunked = (named.withColumn("_hash", content).join(F.broadcast(sources.drop("n")), "_source")
                .withColumn("_chunk", F.pmod("_hash", "_chunks")))
     counts = materialize(chunked.groupBy("number", "_chunk").agg(F.count(F.lit(1)).alias("n")), "mix-chunks")
-    before = Window.partitionBy("number").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    begin = materialize(counts.select("number", "_chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_begin")), "mix-chunk-starts")
+    earlier = Window.partitionBy("number").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    begin = counts.select("number", "_chunk", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_begin"))
+    held = begin.withColumn("_block", F.explode(F.expr(f"sequence(_begin div {block}, (_begin + n - 1) div {block})")))
+    held = held.join(spark.read.parquet(path), ["number", "_block"]).groupBy("number", "_chunk", "_begin").agg(
+        F.array_sort(F.collect_list(F.struct("_block", "before"))).alias("_held"))
     placed = (chunked.withColumn("_at", F.row_number().over(Window.partitionBy("number", "_chunk").orderBy("_hash")) - 1)
-              .join(begin, ["number", "_chunk"]).withColumn("_at", F.col("_at") + F.col("_begin"))
-              .withColumn("_block", F.expr(f"_at div {block}"))
-              .withColumn("_period", F.expr("_block div quota")).withColumn("turn", F.expr("_block % quota"))
-              .withColumn("first", F.expr("array_max(filter(starts, x -> x <= _period))")))
-    position = F.expr(f"earlier + (_period - first) * docs + before + _at % {block}")
-    return placed.join(slots, ["first", "number", "turn"]).select(*keep, position.cast("long").alias("position"))
+              .join(materialize(held, "mix-chunk-blocks"), ["number", "_chunk"]).withColumn("_at", F.col("_at") + F.col("_begin")))
+    position = F.expr(f"_held[int(_at div {block} - _begin div {block})].before + _at % {block}")
+    return placed.select(*keep, position.cast("long").alias("position"))
 
 
 def mixing_report(spark, tables_dir: str) -> DataFrame:

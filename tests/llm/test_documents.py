@@ -123,6 +123,26 @@ def test_sources_stay_within_a_block_of_their_share(spark):
         assert np.abs(ahead).max() < 1
 
 
+def test_a_long_mix_with_uneven_weights_stays_within_a_block(spark):
+    weights = {"hot": 1 / 3} | {f"s{i:02}": 2 / 60 - 1e-4 / 20 for i in range(20)} | {"rare": 1e-4}
+    n = 200_000
+    rows = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("text"), F.when(F.col("id") < n // 3, "hot").when(
+        F.col("id") >= n - 20, "rare").otherwise(F.format_string("s%02d", F.col("id") % 20)).alias("source"))
+    mix = mixed_order(rows, weights).orderBy("position").toArrow()
+    assert mix["position"].to_pylist() == list(range(n))
+    # No source but the rare one runs out before this place.
+    order = np.array(mix["source"].to_pylist())[: 180_000]
+    for source, share in weights.items():
+        ahead = np.cumsum(order == source)[BLOCK - 1 :: BLOCK] / BLOCK - share * np.arange(1, len(order) // BLOCK + 1)
+        assert np.abs(ahead).max() < 1, source
+
+
+def test_sources_without_a_weight_come_last(spark):
+    rows = [(i, None, "abc"[i % 3]) for i in range(90)]
+    mix = mixed_order(spark.createDataFrame(rows, EMPTY), {"b": 1.0}).orderBy("position").collect()
+    assert [r.position for r in mix] == list(range(90)) and {r.source for r in mix[:30]} == {"b"}
+
+
 def test_mix_of_nothing_and_of_rows_without_a_source(spark):
     assert mixed_order(spark.createDataFrame([], EMPTY)).count() == 0
     rows = [(1, None, None), (1, None, None), (None, "", "x")]
