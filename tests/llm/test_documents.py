@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm.decontamination import benchmark_matches, hit_words, remove_contaminated
-from tarmac.llm.licenses import PHRASES, license_labels, notice_lines
+from tarmac.llm.licenses import PHRASES, SPREAD, license_labels, notices
 from tarmac.llm.lm_scores import text_scores
 from tarmac.llm.mixing import BLOCK, mixed_order
 from tarmac.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
@@ -90,14 +90,31 @@ def test_licence_phrases_and_notices(spark):
     assert set(PHRASES.values()) == {"mit", "apache-2", "cc-by-nc"}
 
 
-def test_notice_join_equals_comparing_every_line_with_every_template(spark, docs, texts):
+def test_notice_join_equals_comparing_every_window_with_every_template(spark, docs, texts):
     templates = [("w1 w2 w3 w5", "a"), ("w0 w1 w2 w4 w9 w17 w30 w2", "b"), ("one", "c"), ("absent one", "d")]
-    found = {(r.doc_id, r.label) for r in notice_lines(docs, templates, 0.7).collect()}
-    want = {(i, label) for i, text in texts for line in (text or "").split("\n") for template, label in templates
-            if len(set(plain_words(line)) & set(template.split())) >= 0.7 * len(set(template.split())) - 1e-9}
+    found = {(r.doc_id, r.label): r.share for r in notices(docs, templates, 0.7).collect()}
+    want = {}
+    for i, text in texts:
+        some = plain_words(text)
+        for template, label in templates:
+            known, width = set(template.split()), math.ceil(SPREAD * len(template.split()))
+            share = max(len(known & set(some[k : k + width])) for k in range(len(some) + 1)) / len(known)
+            if share >= 0.7 - 1e-9:
+                want[i, label] = share
     assert found == want and len(want) > 5
 
 
+def test_wrapped_notices_count_and_scattered_words_do_not(spark):
+    wrapped = [
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted"),
+        ("gpl", "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as")]
+    apart = " filler" * 30
+    rows = [*((text, label) for label, text in wrapped), (apart.join(["released", " under", " the", " mit", " license"]), "")]
+    found = license_labels(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == [label for _, label in rows]
+
+
 def test_word_baseline_equals_a_count_by_hand(docs, texts, monkeypatch):
     monkeypatch.setattr("tarmac.llm.lm_scores.COMMON_WORDS", 50)
     found = {r.doc_id: r for r in text_scores(docs, F.col("doc_id") % 3 != 0).collect()}
