@@ -119,6 +119,17 @@ def test_calls_meet_results_in_order(spark):
     calls = '[{"id":"2","name":"add","after":["1"],"arguments":{"a": 1}},{"id":"1","name":"add","arguments":{"b":1, "a":"x"}},{"id":"3","name":"no","arguments":{}}]'
     rows = [(1, 0, "u", calls, None), (1, 1, "three", None, "2"), (1, 2, "later", None, "2"), (1, 3, "lost", None, "9"), (2, 0, "", "", None), (2, 1, None, "[{", None), (None, 0, None, None, None)]
     found = linked_calls(spark.createDataFrame(rows, "conv_id long, turn long, text string, calls string, result_of string"), tools)
-    found = [(r.conv_id, r.place, r.call_id, r.status, r.arguments, r.result) for r in found.orderBy("conv_id", F.col("place").asc_nulls_last()).collect()]
+    found = [(r.conv_id, r.place, r.call_id, r.status, r.arguments, r.result) for r in found.orderBy("conv_id", F.col("place").asc_nulls_last(), "turn").collect()]
     assert found == [(1, 0, "1", "bad arguments", '{"a":"x","b":1}', None), (1, 1, "2", "ok", '{"a":1}', "three"), (1, 2, "3", "unknown tool", "{}", None),
-                     (1, None, "9", "no call", None, "lost"), (2, None, None, "bad json", None, None)]
+                     (1, None, "2", "further result", None, "later"), (1, None, "9", "no call", None, "lost"), (2, None, None, "bad json", None, None)]
+
+
+def test_an_id_used_again_gets_the_result_of_its_own_turn(spark):
+    tools = spark.sql("select 'now' as name, cast(array() as array<struct<name:string,type:string,required:boolean>>) as parameters")
+    call = '[{"id":"call_0","name":"now","arguments":{}}]'
+    # A made-up chat.
+    rows = [(1, 0, "early", None, "call_0"), (1, 1, "", call, None), (1, 2, "one", None, "call_0"), (1, 3, "", call, None),
+            (1, 4, "two", call, "call_0"), (1, 5, "three", None, "call_0"), (1, 6, "more", None, "call_0"), (1, 7, "", call, None)]
+    found = linked_calls(spark.createDataFrame(rows, "conv_id long, turn long, text string, calls string, result_of string"), tools)
+    assert [(r.turn, r.status, r.result) for r in found.orderBy("turn", "place").collect()] == [
+        (0, "no call", "early"), (1, "ok", "one"), (3, "ok", "two"), (4, "ok", "three"), (6, "further result", "more"), (7, "no result", None)]
