@@ -13,20 +13,20 @@ from tarmac.schemas import CABIN_CAPACITY, FEEDBACK_SCORES
 
 # Day-first departure/arrival time: day, month, hour and minute of one or two
 # digits, a four-digit year, one space, no seconds ("5-3-2024 4:5").
-DAY_FIRST_TIME = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})$"
+DAY_FIRST_TIME = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})\z"
 
 # A plain decimal number, optionally signed, with an optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A whole number written without a decimal point.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 # The four operation-time layouts of the ground-operations feed.
 OPERATION_TIME_LAYOUTS = {
-    "iso_space": r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$",
-    "day_first": r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})$",
-    "iso_zulu": r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$",
-    "us_12h": r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}) (AM|PM)$",
+    "iso_space": r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z",
+    "day_first": r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})\z",
+    "iso_zulu": r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z\z",
+    "us_12h": r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}) (AM|PM)\z",
 }
 
 
@@ -40,7 +40,7 @@ def _group(c: Column, pattern: str, idx: int) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove outer white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
 def normalized_code(c: Column | str) -> Column:
@@ -99,14 +99,14 @@ def is_whole_number(c: Column | str) -> Column:
 def is_iso_date_or_empty(c: Column | str) -> Column:
     """True for '' or a valid ``yyyy-mm-dd`` date; null stays null."""
     c = _col(c)
-    valid = c.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
+    valid = c.rlike(r"^\d{4}-\d{2}-\d{2}\z") & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
     return (c == "") | valid
 
 
 def strict_double(c: Column | str, what: str) -> Column:
-    """Decimal text to double, failing the job on anything that is not a number."""
+    """Decimal text to double, failing the job on text that is not a number; null stays null."""
     c = _col(c)
-    return F.when(is_decimal_number(c), F.trim(c).cast("double")).otherwise(
+    return F.when(c.isNull() | is_decimal_number(c), F.trim(c).cast("double")).otherwise(
         _fail(f"untypeable {what}: ", c).cast("double")
     )
 

@@ -23,7 +23,7 @@ from tarmac.schemas import (
     OPERATION_FIELDS,
     RECORD_KEY,
 )
-from tarmac.sources.csv_text import csv_fields, field_count, is_blank
+from tarmac.sources.csv_text import record_fields
 from tarmac.sources.sinks import append_table, read_table_or_none
 from tarmac.sources.tables import distinct_records, read_table
 
@@ -83,20 +83,23 @@ def new_booking_rows(booking_feed: DataFrame, target: DataFrame | None = None) -
 def operation_extract_rows(operation_lines: DataFrame) -> DataFrame:
     """Operations extract rows: CSV text split into the seven fields.
 
-    Header lines (line 1) and blank records are skipped; more than seven
+    Header lines (line 1) and empty records are skipped; more than seven
     fields keep the first seven; fewer than seven fail the job.
     """
-    records = distinct_records(operation_lines).where(
-        (F.col("line_no") != 1) & ~is_blank("record")
-    )
+    records = distinct_records(operation_lines).where((F.col("line_no") != 1) & (F.col("record") != ""))
+    return operation_field_rows(records.select(*RECORD_KEY, record_fields("record").alias("fields")))
+
+
+def operation_field_rows(records: DataFrame) -> DataFrame:
+    """The seven operation fields of records given as arrays (``fields``); a shorter record fails the job."""
     message = F.concat(
         F.lit("operation record with fewer than seven fields: "),
         F.col("feed_file"), F.lit(":"), F.col("line_no").cast("string"),
     )
-    short = field_count("record", len(OPERATION_FIELDS)) < len(OPERATION_FIELDS)
-    return records.where(fail_if(short, message)).select(
-        *RECORD_KEY, *csv_fields("record", OPERATION_FIELDS)
-    )
+    # The check stands inside the value, so a record is split once for both.
+    full = F.when(F.size("fields") < len(OPERATION_FIELDS), F.raise_error(message).cast("array<string>")).otherwise(F.col("fields"))
+    return records.select(*RECORD_KEY, full.alias("f")).select(
+        *RECORD_KEY, *[F.get("f", F.lit(i)).alias(name) for i, name in enumerate(OPERATION_FIELDS)])
 
 
 def delay_extract_rows(delay_reasons: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ def type_flights(flight_ext: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def type_bookings(passengers_ext: DataFrame) -> DataFrame:
-    """Typed bookings.
+def type_bookings(passengers_ext: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed bookings; ``keep`` names extra columns to carry along.
 
     dob becomes a date ('' gives null); total_fare_amount is renamed
     total_fare and becomes a double; reward_points a bigint; luggage_weight a
@@ -73,7 +73,7 @@ def type_bookings(passengers_ext: DataFrame) -> DataFrame:
             out.append(feedback_score(c).alias(c))
         else:
             out.append(F.col(c))
-    return passengers_ext.select("feed_file", "line_no", "received_at", *out)
+    return passengers_ext.select("feed_file", "line_no", "received_at", *keep, *out)
 
 
 def clean_operations(operations_ext: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Splitting CSV record text into fields with Spark's own CSV parser.
+"""Splitting CSV record text into fields with built-in expressions.
 
 A record is comma-separated; a field that starts with a double quote runs to
-the matching closing quote, may hold commas and line breaks, and ``""`` inside
-it stands for one quote. Unquoted fields keep their spaces. Parsing uses
-``from_csv`` so it runs in the JVM next to the scan.
+its closing quote, may hold commas and line breaks, and ``""`` inside it
+stands for one quote. Other fields are kept exactly, spaces and inner quotes
+included. A record is split once, into an array that gives both its fields
+and their number.
 """
 
 from __future__ import annotations
@@ -11,42 +12,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CSV_READ_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
+# The inside of a quoted field. Possessive, so that long fields take no backtracking.
+QUOTED = r'[^"]*+(?:""[^"]*+)*+'
 
-# Stands after the last field while a record is parsed, to tell where it ends.
-END_MARK = "\u0001end"
+# One field with the comma before it. A quote that is never closed takes the rest of the record.
+FIELD = rf',(?:"{QUOTED}(?:"[^,]*+|\z)|[^,]*+)'
 
+# Inside and rest of a quoted field; text after its closing quote belongs to it.
+PARTS = rf'^,"({QUOTED})"?+(.*+)\z'
 
-def _parsed(record: Column | str, fields: int) -> list[Column]:
-    """The first ``fields`` + 1 fields of a record with the end mark behind it."""
-    r = F.col(record) if isinstance(record, str) else record
-    names = [f"f{i}" for i in range(fields + 1)]
-    parsed = F.from_csv(F.concat(r, F.lit("," + END_MARK)), ", ".join(f"{n} string" for n in names), CSV_READ_OPTIONS)
-    return [parsed[n] for n in names]
 
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
-def field_count(record: Column | str, most: int) -> Column:
-    """Number of fields in one CSV record as the CSV parser splits it; ``most`` + 1 stands for any larger number."""
-    place = F.array_position(F.array(*_parsed(record, most)), END_MARK)
-    return F.when(place > 0, place - 1).otherwise(most + 1).cast("int")
 
+def record_fields(record: Column | str) -> Column:
+    """The fields of one CSV record as an array of text; an empty record has none."""
 
-def csv_fields(record: Column | str, names: list[str]) -> list[Column]:
-    """Parse a record into the first ``len(names)`` fields, as text.
+    def text(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, f"(?s){PARTS}", 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith(',"'), F.concat(inside, F.regexp_extract(field, f"(?s){PARTS}", 2))).otherwise(F.substr(field, F.lit(2)))
 
-    Fields past the last name are ignored. An empty field is ''; the caller
-    checks the field count, so no field in range is missing.
-    """
-    return [F.coalesce(c, F.lit("")).alias(n) for c, n in zip(_parsed(record, len(names)), names)]
+    record = _col(record)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), F.lit(0)), text)
+    return F.when(record == "", F.array().cast("array<string>")).otherwise(fields)
 
 
-def is_blank(record: Column | str) -> Column:
-    r = F.col(record) if isinstance(record, str) else record
-    return F.trim(r) == ""
+def ends_inside_quotes(text: Column | str) -> Column:
+    """True if the text, read from the start of a record, breaks off inside a quoted field."""
+    closing = F.regexp_extract_all(_col(text), F.lit(rf'(?:^|,)"{QUOTED}("?+)'), F.lit(1))
+    return F.coalesce(F.try_element_at(closing, F.lit(-1)) == "", F.lit(False))

@@ -1,6 +1,11 @@
 """Reading delivered CSV files with record numbers, on a small made-up file."""
 
+import csv
+import io
 import os
+import random
+
+import pytest
 
 from tarmac.schemas import FLIGHT_FIELDS
 from tarmac.plans.extract import flight_extract_rows
@@ -40,3 +45,38 @@ def test_csv_records_feed_the_extract(spark, scratch):
     feed = csv_feed(read_csv_records(spark, folder), FLIGHT_FIELDS)
     landed = flight_extract_rows(feed)
     assert landed.count() == 3
+
+
+def write(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", newline="") as fh:
+        fh.write(text)
+
+
+@pytest.fixture()
+def tiny_stretches(spark):
+    """Reads files in stretches of a few bytes, so that records and quotes cross many of them."""
+    sizes = {"spark.sql.files.maxPartitionBytes": "40b", "spark.sql.files.openCostInBytes": "1b", "spark.sql.files.minPartitionNum": "1"}
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    yield
+    for key in sizes:
+        spark.conf.unset(key)
+
+
+def test_files_read_in_stretches_equal_a_reader_from_start_to_end(spark, scratch, tiny_stretches):
+    """Random text made up for the test, full of quotes, commas and line breaks, in and out of place."""
+    draw = random.Random(8)
+    folder, expected = os.path.join(scratch, "csv"), {}
+    for k in range(12):
+        plain = "".join(draw.choice(['"', '""', ",", ',"', '",', "\n", "a", "b c", "é"]) for _ in range(draw.choice([5, 60, 200]))) + "end"
+        write(folder, f"f{k}.csv", plain)
+        expected |= {(f"f{k}.csv", n): r for n, r in enumerate(csv.reader(io.StringIO(plain, newline="")), 1) if n > 1}
+    assert {(r.feed_file, r.line_no): r.fields for r in read_csv_records(spark, folder).collect()} == expected
+
+
+def test_long_fields_and_carriage_returns(spark, scratch):
+    folder, long = os.path.join(scratch, "csv"), 'x""' * 100_000
+    write(folder, "a.csv", f'h,i\r\n1,"{long}"\r\n2,"p\r\nq"\r\n')
+    found = {r.line_no: r.fields for r in read_csv_records(spark, folder).collect()}
+    assert found == {2: ["1", 'x"' * 100_000], 3: ["2", "p\r\nq"]}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.functions import cleaning
-from tarmac.sources.csv_text import csv_fields, field_count
+from tarmac.sources.csv_text import record_fields
 
 
 def one_column(spark, values, dtype="string"):
@@ -104,14 +104,11 @@ def test_capacity_bucket_boundaries(spark):
 
 
 def test_csv_record_split(spark):
-    records = ['"x""y","p,q", z ,a,b,c,d,e', 'a,,"",d,e,f,g', 'OP1,AP1,T,FL1,t,"Padre, U\nlmi",555']
+    records = ['"x""y","p,q", z ,a,b,c,d,e', 'a,,"",d,e,f,g', 'OP1,AP1,T,FL1,t,"Padre, U\nlmi",555', "", '""', 'a,"b" c,d']
     df = spark.createDataFrame([(r,) for r in records], "r string")
-    names = [f"f{i}" for i in range(7)]
-    out = df.select(field_count("r", 10).alias("n"), *csv_fields("r", names)).collect()
-    assert [r.n for r in out] == [8, 7, 7]
-    assert [out[0].f0, out[0].f1, out[0].f2] == ['x"y', "p,q", " z "]
-    assert [out[1].f1, out[1].f2] == ["", ""]
-    assert out[2].f5 == "Padre, U\nlmi"
+    assert [r.f for r in df.select(record_fields("r").alias("f")).collect()] == [
+        ['x"y', "p,q", " z ", "a", "b", "c", "d", "e"], ["a", "", "", "d", "e", "f", "g"],
+        ["OP1", "AP1", "T", "FL1", "t", "Padre, U\nlmi", "555"], [], [""], ["a", "b c", "d"]]
 
 
 def test_strip_and_normalize(spark):

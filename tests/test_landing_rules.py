@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import shutil
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.functions.cleaning import lenient_double
+from tarmac.functions.cleaning import day_first_timestamp, lenient_double, strict_double, strict_long
 from tarmac.plans.calendar import year_verdict
 from tarmac.plans.dimensions import load_dim_passenger
 from tarmac.plans.export import csv_lines
-from tarmac.plans.extract import extract_passengers
+from tarmac.plans.extract import extract_passengers, operation_extract_rows
 from tarmac.plans.facts import load_fact
 from tarmac.plans.feedback import feedback_by_airline
-from tarmac.sources.csv_text import csv_fields, field_count
+from tarmac.sources.csv_text import record_fields
 
 
 @pytest.fixture()
@@ -22,7 +22,10 @@ def growing(spark, small_dir, scratch):
     """Feed tables with half of the booking records, and a function that lands the rest."""
     feed = spark.read.parquet(f"{small_dir}/booking_feed.parquet")
     later = F.col("line_no") % 2 == 0
-    shutil.copytree(small_dir, f"{scratch}/t", ignore=lambda _, names: [n for n in names if n.startswith("booking_feed")])
+    os.mkdir(f"{scratch}/t")
+    for name in os.listdir(small_dir):
+        if not name.startswith("booking_feed"):
+            os.symlink(f"{small_dir}/{name}", f"{scratch}/t/{name}")
     path = f"{scratch}/t/booking_feed.parquet"
     feed.where(~later).write.parquet(path)
     return f"{scratch}/t", lambda: feed.where(later).write.mode("append").parquet(path), path
@@ -57,11 +60,35 @@ def test_a_booking_record_that_is_too_long_fails_the_load(spark, growing):
     ('O1,AP,"' + "a" * 20_000 + '",F1,t,n,x', 7, "a" * 20_000),
     ("O1,AP,,F1,t,n", 6, ""),
     ("O1,AP, a ,F1,t,,", 7, " a "),
-    ("O1,AP,a,F1,t,n,x,y,z", 8, "a"),
+    ("O1,AP,a,F1,t,n,x,y,z", 9, "a"),
 ])
-def test_fields_are_counted_as_the_parser_splits_them(spark, record, count, third):
-    row = spark.createDataFrame([(record,)], "r string").select(field_count("r", 7).alias("n"), *csv_fields("r", list("abcdefg"))).first()
-    assert (row.n, row.c) == (count, third)
+def test_fields_are_split_at_commas_outside_quotes(spark, record, count, third):
+    fields = spark.createDataFrame([(record,)], "r string").select(record_fields("r").alias("f")).first().f
+    assert (len(fields), fields[2]) == (count, third)
+
+
+@pytest.mark.parametrize("record", ['O1,AP,a,F1,t,"n,x', "   ", "O1,AP,a,F1,t,n"])
+def test_a_short_operation_record_fails_the_load(spark, record):
+    """An open quote takes the rest of its record, so it can't make up for missing fields."""
+    lines = spark.createDataFrame([("ops.csv", 2, record)], "feed_file string, line_no long, record string")
+    with pytest.raises(Exception, match="fewer than seven fields"):
+        operation_extract_rows(lines).collect()
+    assert operation_extract_rows(lines.withColumn("record", F.lit(""))).collect() == []
+
+
+def test_a_line_break_behind_a_value_makes_it_unreadable(spark):
+    row = spark.createDataFrame([("05-03-2024 14:30\n", "05-03-2024 14:30", "12.5\n", "7\n")], "a string, b string, fare string, points string")
+    assert row.select(day_first_timestamp("a")).first()[0] is None and row.select(day_first_timestamp("b")).first()[0] is not None
+    for value in (strict_double("fare", "fare"), strict_long("points", "points")):
+        with pytest.raises(Exception, match="untypeable"):
+            row.select(value).collect()
+
+
+def test_a_missing_fare_stays_missing_but_missing_points_fail(spark):
+    row = spark.createDataFrame([(None,)], "v string")
+    assert row.select(strict_double("v", "fare")).first()[0] is None
+    with pytest.raises(Exception, match="untypeable points"):
+        row.select(strict_long("v", "points")).collect()
 
 
 def test_doubles_are_exported_in_plain_digits_and_read_back(spark):
