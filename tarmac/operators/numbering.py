@@ -32,7 +32,11 @@ def _sort_col(c: Column | str) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
 
 
-def _slices(df: DataFrame, keys: list[Column], num_slices: int | None) -> DataFrame:
+def sorted_slices(df: DataFrame, keys: list[Column], num_slices: int | None = None) -> DataFrame:
+    """The rows sorted by ``keys`` over the whole frame and written in slices of similar size.
+
+    Adds ``_slice`` (the slice's number in order) and ``_slice_pos`` (ascending within a slice).
+    """
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning first samples its input, then shuffles it: keep the
@@ -65,7 +69,7 @@ def ordered_row_number(
     """
     group = list(partition_by)
     keys = [F.col(c).asc() for c in group] + [_sort_col(c) for c in order_by]
-    sliced = _slices(df, keys, num_slices)
+    sliced = sorted_slices(df, keys, num_slices)
     # Position inside the slice: monotonically_increasing_id is the slice index
     # shifted left by 33 bits plus the row's position in the sorted slice.
     in_slice = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33) + 1

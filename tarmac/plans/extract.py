@@ -96,8 +96,10 @@ def operation_field_rows(records: DataFrame) -> DataFrame:
         F.lit("operation record with fewer than seven fields: "),
         F.col("feed_file"), F.lit(":"), F.col("line_no").cast("string"),
     )
-    # The check stands inside the value, so a record is split once for both.
-    full = F.when(F.size("fields") < len(OPERATION_FIELDS), F.raise_error(message).cast("array<string>")).otherwise(F.col("fields"))
+    # The check stands inside the value, so a record is split once for both. It leaves out skipped records by itself,
+    # because Spark may work out a value before it applies an earlier filter.
+    short = F.size("fields").between(1, len(OPERATION_FIELDS) - 1) & (F.col("line_no") != 1)
+    full = F.when(short, F.raise_error(message).cast("array<string>")).otherwise(F.col("fields"))
     return records.select(*RECORD_KEY, full.alias("f")).select(
         *RECORD_KEY, *[F.get("f", F.lit(i)).alias(name) for i, name in enumerate(OPERATION_FIELDS)])
 

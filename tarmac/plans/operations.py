@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.cleaning import has_non_ascii_digit, operation_timestamp, strip
+from tarmac.operators.nearest import nearest_mark
 from tarmac.operators.numbering import ordered_row_number
 from tarmac.plans.layers import FeedLayers
-from tarmac.plans.layers_sql import OPERATION_LAYERS, with_layers
+from tarmac.plans.layers_sql import FLIGHT_LAYERS, OPERATION_LAYERS, with_layers
 
 
 def _counted(cond) -> F.Column:
@@ -35,6 +36,28 @@ def airport_operations_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def movements(flights: DataFrame) -> DataFrame:
+    """Scheduled departures and arrivals, one per flight, airport and time; a departure stands for an arrival at its time."""
+    kind = lambda name, airport, time: F.struct(F.lit(name).alias("movement"), strip(airport).alias("airport"), F.col(time).alias("time"))
+    both = F.array(kind("departure", "source_airport_code", "scheduled_departure"), kind("arrival", "destination_airport_code", "scheduled_arrival"))
+    rows = flights.select(strip("flight_id").alias("flight"), F.explode(both).alias("m")).select("flight", "m.*")
+    return rows.where("flight != '' and airport != '' and time is not null").groupBy("flight", "airport", "time").agg(F.max("movement").alias("movement"))
+
+
+def operation_departure_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ground operation with the movement of its flight at its airport that is nearest in time."""
+    layers = FeedLayers(spark, tables_dir)
+    ops = layers.operations.select(
+        "feed_file", "line_no", "operation_id", strip("flight_id").alias("flight"), strip("airport_code").alias("airport"),
+        operation_timestamp("operation_time").alias("time"))
+    placed = F.coalesce(F.expr("flight != '' and airport != '' and time is not null"), F.lit(False))
+    served = nearest_mark(ops.where(placed), movements(layers.flights), ["flight", "airport"], "time", "movement")
+    rest = ops.where(~placed).select("*", F.lit(None).cast("string").alias("movement"), F.lit(None).cast("timestamp_ntz").alias("mark_time"))
+    seconds = F.timestamp_diff("SECOND", F.col("mark_time"), F.col("time"))
+    return served.unionByName(rest).select(
+        "feed_file", "line_no", "operation_id", "movement", F.col("mark_time").alias("scheduled_time"), seconds.alias("seconds_from_schedule"))
+
+
 def operator_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operations, airports, flights and contactable operations per operator name."""
     ops = FeedLayers(spark, tables_dir).operations
@@ -146,3 +169,14 @@ OPERATION_GAPS_SQL = _sql(f"""
 SELECT feed_file, line_no, operation_id, fid AS flight_id, apt AS airport_code, previous_operation_id,
        CAST(floor(epoch(op_time - prev_time) / 60) AS BIGINT) AS gap_minutes
 FROM seq WHERE prev_time IS NOT NULL""")
+
+# Every movement of the operation's flight at its airport, and the nearest of them.
+OPERATION_DEPARTURE_MATCH_SQL = with_layers(OPERATION_LAYERS, FLIGHT_LAYERS) + f""",
+ops AS (SELECT feed_file, line_no, operation_id, {_S.format('flight_id')} AS fid, {_S.format('airport_code')} AS apt, {_OP_TIME} AS t FROM operations),
+moves AS (
+  SELECT {_S.format('flight_id')} AS fid, {_S.format('source_airport_code')} AS apt, scheduled_departure AS at, 'departure' AS movement FROM flights
+  UNION ALL SELECT {_S.format('flight_id')}, {_S.format('destination_airport_code')}, scheduled_arrival, 'arrival' FROM flights)
+SELECT o.feed_file, o.line_no, o.operation_id, m.movement, m.at AS scheduled_time,
+       CAST(epoch(o.t) - epoch(m.at) AS BIGINT) AS seconds_from_schedule
+FROM ops o LEFT JOIN moves m ON o.fid = m.fid AND o.apt = m.apt AND o.fid <> '' AND o.apt <> '' AND m.at IS NOT NULL AND o.t IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY o.feed_file, o.line_no ORDER BY abs(epoch(o.t) - epoch(m.at)), m.at, m.movement DESC) = 1"""
