@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 def first_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Keep, for each key, the row that comes first in ``order`` (ascending).
 
-    ``order`` must identify a row (for landed records it ends with the record
-    key). The winners are found by a narrow aggregate, ``min`` of the order
-    columns per key, which combines map-side, so a key held by a third of all
-    rows is reduced inside each map task before the shuffle; the rows are then
-    kept by a semi join on the order columns. Because the aggregate touches
-    only key and order columns, a caller reading a few columns scans only
-    those. Null keys form one group.
+    Rows equal in ``order`` must be copies of one row. One aggregate does it:
+    it combines map-side, so a key held by a third of all rows is reduced
+    inside each map task before the shuffle. Every column is picked by an
+    aggregate of its own, so a caller reading a few columns scans, sorts and
+    shuffles only those. Null keys form one group.
     """
-    first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
-    winners = df.groupBy(*key).agg(first).select(*[F.col(f"_first.{c}").alias(c) for c in order])
-    return df.join(winners, order, "left_semi").select(*df.columns)
+    place = F.struct(*[F.col(c) for c in order])
+    picked = [F.min_by(c, place).alias(c) for c in df.columns if c not in key]
+    return df.groupBy(*key).agg(*picked).select(*df.columns)
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, key: list[str]):

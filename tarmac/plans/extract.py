@@ -54,8 +54,7 @@ def flight_extract_rows(flight_feed: DataFrame, keep: tuple[str, ...] = ()) -> D
 
 
 def landable_bookings(booking_feed: DataFrame) -> DataFrame:
-    """Full-width booking records, one row per record; short ones are skipped, long ones fail."""
-    records = distinct_records(booking_feed)
+    """Full-width booking records, as landed; short ones are skipped, long ones fail."""
     width = len(BOOKING_FIELDS)
     message = F.concat(
         F.lit("booking record with more than 22 fields: "),
@@ -64,7 +63,7 @@ def landable_bookings(booking_feed: DataFrame) -> DataFrame:
     # One predicate, so that no filter beside the check lets Spark drop it.
     n = F.col("n_fields")
     full_width = F.when(n > width, F.raise_error(message).cast("boolean")).otherwise(n == width)
-    return records.where(full_width).select(*BOOKING_EXTRACT_COLUMNS)
+    return booking_feed.where(full_width).select(*BOOKING_EXTRACT_COLUMNS)
 
 
 def new_booking_rows(booking_feed: DataFrame, target: DataFrame | None = None) -> DataFrame:
