@@ -150,23 +150,23 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Networ
     return train(sample["text"].combine_chunks(), sample["quality"].to_numpy().astype(np.float32))
 
 
-def quality_scores(docs: DataFrame, network: Network) -> DataFrame:
-    """Every document row with ``score``, the chance that it is good.
+def quality_scores(docs: DataFrame, network: Network, out: str = "score") -> DataFrame:
+    """Every document row with ``out``, the chance that it is good.
 
-    Null counts as an empty text, which gets a score too. A ``score`` column of the input is replaced.
+    Null counts as an empty text, which gets a score too. A column ``out`` of the input is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
-    keep = [c for c in docs.columns if c != "score"]
+    keep = [c for c in docs.columns if c != out]
 
     def score(batches):
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             found = [shared.value.score(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in slices(offsets)]
             scores = pa.array(np.concatenate([np.zeros(0), *found]), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*keep, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*keep, out])
 
-    return docs.select(keep).mapInArrow(score, docs.select(*keep, F.lit(0.0).alias("score")).schema)
+    return docs.select(keep).mapInArrow(score, docs.select(*keep, F.lit(0.0).alias(out)).schema)
 
 
 def quality_report(spark, tables_dir: str) -> DataFrame:
@@ -178,5 +178,8 @@ def quality_report(spark, tables_dir: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents whose score reaches the threshold, with their columns unchanged."""
-    return quality_scores(docs, fit(docs, labels)).where(F.col("score") >= THRESHOLD).select(docs.columns)
+    """Documents whose score reaches the threshold, with their columns unchanged.
+
+    A null text counts as an empty one; repeated rows are judged alike; an empty table stays empty.
+    """
+    return quality_scores(docs, fit(docs, labels), "_quality").where(F.col("_quality") >= THRESHOLD).select(docs.columns)

@@ -31,8 +31,8 @@ def describe(block: Block) -> tuple[list[int], list[int]]:
     path = [slot("p", part) for element in block.path for part in _parts(element)]
     size = len(block.text)
     words = [slot("n", size.bit_length()), slot("l", round(3 * min(1, block.linked / max(size, 1)))), slot("e", block.text[-1] in ".!?")]
-    # A word counts once; the first ones of a block tell menus and notices apart.
-    return path or [slot("p", "")], words + [slot("w", w) for w in {*block.text[:160].lower().split()}]
+    # Each word of the block counts once.
+    return path or [slot("p", "")], words + [slot("w", w) for w in {*block.text.lower().split()}]
 
 
 def _parts(element: str) -> list[str]:

@@ -73,23 +73,24 @@ def _places(sizes: list[int], weights: list[float], block: int) -> Iterator[tupl
             before += min(block, sizes[group[i]] - k * block)
 
 
-def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, *, source: str = "source", block: int = BLOCK) -> DataFrame:
-    """Every document row with its place in the mix, from 0, as ``position``.
+def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, *, source: str = "source", block: int = BLOCK,
+                out: str = "position") -> DataFrame:
+    """Every document row with its place in the mix, from 0, as ``out``.
 
     ``weights`` maps sources to target weights in documents; sources without one come after all others.
     Without ``weights``, they follow the sources' sizes (see ``TEMPERATURE``).
     Null is a source of its own. Rows of a source come in an order set by a hash, ties and repeated rows
-    included. An empty table stays empty. A ``position`` column of the input is replaced.
+    included. An empty table stays empty. A column ``out`` of the input is replaced.
     """
     spark = docs.sparkSession
-    keep = [c for c in docs.columns if c != "position"]
+    keep = [c for c in docs.columns if c != out]
     named = docs.select(*keep, F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("_source"))
     sizes = sorted(tuple(row) for row in named.groupBy("_source").agg(F.count(F.lit(1))).collect())
-    sources = spark.createDataFrame([(name, i, n, -(-n // CHUNK)) for i, (name, n) in enumerate(sizes)], "_source string, number int, n long, _chunks long")
+    sources = spark.createDataFrame([(name, i, n, -(-n // CHUNK)) for i, (name, n) in enumerate(sizes)], "_source string, _number int, n long, _chunks long")
     given = [n**TEMPERATURE if weights is None else float(weights.get(name[1:], 0)) for name, n in sizes]
     places = _places([n for _, n in sizes], given, block)
     path = scratch_path(spark, "mix-blocks")
-    kinds = {"number": pa.int32(), "_block": pa.int64(), "before": pa.int64()}
+    kinds = {"_number": pa.int32(), "_block": pa.int64(), "before": pa.int64()}
     piece = list(islice(places, PIECE))
     while True:
         columns = zip(*piece) if piece else ((), (), ())
@@ -100,16 +101,16 @@ def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, *, sou
     # A source's rows are dealt to chunks by a hash, so that numbering a large source takes many tasks.
     chunked = (named.withColumn("_hash", content).join(F.broadcast(sources.drop("n")), "_source")
                .withColumn("_chunk", F.pmod("_hash", "_chunks")))
-    counts = materialize(chunked.groupBy("number", "_chunk").agg(F.count(F.lit(1)).alias("n")), "mix-chunks")
-    earlier = Window.partitionBy("number").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    begin = counts.select("number", "_chunk", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_begin"))
+    counts = materialize(chunked.groupBy("_number", "_chunk").agg(F.count(F.lit(1)).alias("n")), "mix-chunks")
+    earlier = Window.partitionBy("_number").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    begin = counts.select("_number", "_chunk", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_begin"))
     held = begin.withColumn("_block", F.explode(F.expr(f"sequence(_begin div {block}, (_begin + n - 1) div {block})")))
-    held = held.join(spark.read.parquet(path), ["number", "_block"]).groupBy("number", "_chunk", "_begin").agg(
+    held = held.join(spark.read.parquet(path), ["_number", "_block"]).groupBy("_number", "_chunk", "_begin").agg(
         F.array_sort(F.collect_list(F.struct("_block", "before"))).alias("_held"))
-    placed = (chunked.withColumn("_at", F.row_number().over(Window.partitionBy("number", "_chunk").orderBy("_hash")) - 1)
-              .join(materialize(held, "mix-chunk-blocks"), ["number", "_chunk"]).withColumn("_at", F.col("_at") + F.col("_begin")))
+    placed = (chunked.withColumn("_at", F.row_number().over(Window.partitionBy("_number", "_chunk").orderBy("_hash")) - 1)
+              .join(materialize(held, "mix-chunk-blocks"), ["_number", "_chunk"]).withColumn("_at", F.col("_at") + F.col("_begin")))
     position = F.expr(f"_held[int(_at div {block} - _begin div {block})].before + _at % {block}")
-    return placed.select(*keep, position.cast("long").alias("position"))
+    return placed.select(*keep, position.cast("long").alias(out))
 
 
 def mixing_report(spark, tables_dir: str) -> DataFrame:
@@ -118,5 +119,9 @@ def mixing_report(spark, tables_dir: str) -> DataFrame:
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """The documents in mixed order: files written from the result follow it."""
-    return mixed_order(docs, weights).repartitionByRange("position").sortWithinPartitions("position").select(docs.columns)
+    """The documents in mixed order, with their columns unchanged: files written from the result follow it.
+
+    Nulls, ties, repeated rows and empty tables are treated as in :func:`mixed_order`.
+    """
+    placed = mixed_order(docs, weights, out="_mix_place")
+    return placed.repartitionByRange("_mix_place").sortWithinPartitions("_mix_place").select(docs.columns)

@@ -327,7 +327,17 @@ def duplicate_report(spark, tables_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """One document of every near-duplicate group, the one with the smallest id; rows without an id stay."""
+    """One document of every near-duplicate group, the one with the smallest id.
+
+    Rows with equal ids are one document, of which one row stays. Rows without an id all stay, as do texts without words.
+    """
     groups = near_duplicate_groups(docs, width=width, percent=percent)
     gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = materialize(ids.where("_rows > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    # Only the rows of repeated ids are brought together.
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)

@@ -10,6 +10,8 @@ from html import unescape
 _PARTS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|object)\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S | re.I)
+# A comment or such an element that runs to the end of the page.
+_OPEN = re.compile(r"<!--(?!.*-->\Z)|<([a-z]+)\b(?!.*</\1\s*>\Z)", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 # Elements that stand within a line of text; all others end a block.
@@ -43,7 +45,10 @@ def text_blocks(html: str) -> list[Block]:
                 blocks.append(Block(text, tuple(x for _, x in stack), linked))
             pieces, linked = [], 0
 
-    at = 0
+    # No tag can end behind the last ">", so none is looked for there: many open ones would each search to the end.
+    at, last = 0, html.rfind(">") + 1
+    rest = html[last:].partition("<!--")[0]
+    html = html[:last]
     for part in _PARTS.finditer(html):
         if part.start() > at:
             pieces.append(html[at : part.start()])
@@ -51,6 +56,8 @@ def text_blocks(html: str) -> list[Block]:
         at = part.end()
         tag = part[3]
         if not tag:
+            if at == last and _OPEN.match(part[0]):
+                rest = ""
             continue
         tag = tag.lower()
         if tag in INLINE:
@@ -72,7 +79,6 @@ def text_blocks(html: str) -> list[Block]:
         if tag not in EMPTY:
             names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(part[4])) if part[4] else ""
             stack.append((tag, f"{tag} {names.lower()}" if names else tag))
-    if at < len(html):
-        pieces.append(html[at:])
+    pieces.append(html[at:] + rest)
     end()
     return blocks

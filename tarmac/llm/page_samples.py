@@ -35,7 +35,10 @@ class _Writer:
     def text(self, tag: str, least: int, most: int, article: bool, hint: str = "") -> str:
         words = self.words(least, most)
         if hint and self.random.random() < 0.5:
-            words = f"{self.random.choice(hint.split())} {words}"
+            words = words.split()
+            for word in self.random.sample(hint.split(), self.random.randint(1, 3)):
+                words.insert(self.random.randint(0, len(words)), word)
+            words = " ".join(words)
         if article:
             self.article.add(words)
         inner = words
@@ -54,7 +57,7 @@ class _Writer:
         elif look < 0.55:
             inner = self.random.choice(["", "&copy; "]) + self.words(1, 30)
         else:
-            inner = "".join(self.text(self.random.choice(["p", "p", "div", "h3", "label", "li"]), 1, 40, False, hint) for _ in range(n))
+            inner = "".join(self.text(self.random.choice(["p", "p", "div", "h3", "label", "li"]), 1, 80, False, hint) for _ in range(n))
         return f"<{box}>{inner}</{box.split()[0]}>"
 
     def page(self) -> str:
