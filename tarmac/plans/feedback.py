@@ -124,7 +124,7 @@ def feedback_score_distribution(spark: SparkSession, tables_dir: str) -> DataFra
     # Every question's five counts add up to all bookings; the window runs
     # over the 40-row grid.
     total = F.sum("bookings").over(Window.partitionBy("question"))
-    return filled.select("question", "score", "bookings", (F.col("bookings") / total).alias("share"))
+    return filled.select("question", "score", "bookings", F.try_divide("bookings", total).alias("share"))
 
 
 def _answered_and_mean(cols: list[str]):

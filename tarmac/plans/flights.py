@@ -161,19 +161,10 @@ def merge_status(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     batch = latest_status(updates)
     if current is None:
         return batch
-    cur = current.select(*[F.col(c).alias(f"c_{c}") for c in current.columns])
-    joined = batch.join(
-        cur, (batch["flight_id"] == cur["c_flight_id"]) & (batch["scheduled_departure"] == cur["c_scheduled_departure"]),
-        "full_outer",
-    )
-    newer = F.col("received_at").isNotNull() & (
-        F.col("c_received_at").isNull()
-        | (F.struct("received_at", "feed_file", "line_no") >= F.struct("c_received_at", "c_feed_file", "c_line_no"))
-    )
-    pick = [F.when(newer, F.col(c)).otherwise(F.col(f"c_{c}")).alias(c)
-            for c in ["flight_id", "scheduled_departure", "status", "delay_code", "received_at", "feed_file", "line_no"]]
-    versions = (F.coalesce(F.col("versions"), F.lit(0)) + F.coalesce(F.col("c_versions"), F.lit(0))).cast("long")
-    return joined.select(*pick, versions.alias("versions"))
+    # Grouping, unlike a join, also brings departures without a flight id together.
+    latest = F.max(F.struct(*STATUS_ORDER, "status", "delay_code")).alias("_w")
+    merged = current.unionByName(batch).groupBy(*DEPARTURE).agg(latest, F.sum("versions").alias("versions"))
+    return merged.select(*DEPARTURE, "_w.status", "_w.delay_code", "_w.received_at", "_w.feed_file", "_w.line_no", "versions")
 
 
 def flight_status_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from tarmac.plans.dimensions import load_dim_passenger
 from tarmac.plans.export import csv_lines
 from tarmac.plans.extract import extract_passengers, operation_extract_rows
 from tarmac.plans.facts import load_fact
-from tarmac.plans.feedback import feedback_by_airline
+from tarmac.plans.feedback import feedback_by_airline, feedback_score_distribution
+from tarmac.plans.flights import merge_status
+from tarmac.plans.landing import passenger_ingest_incremental
 from tarmac.sources.csv_text import record_fields
 
 
@@ -108,3 +111,19 @@ def test_hexadecimal_text_is_no_duration(spark):
 def test_whole_years_of_any_length_are_judged_by_range(spark, year, verdict):
     conf = spark.createDataFrame([(f'{{"input_year": {year}}}',)], "conf string")
     assert conf.select(year_verdict(F.col("conf"))[0].alias("v")).first().v == verdict
+
+
+def test_an_empty_booking_feed_gives_empty_reports(spark, small_dir, scratch):
+    spark.read.parquet(f"{small_dir}/booking_feed.parquet").limit(0).write.parquet(f"{scratch}/booking_feed.parquet")
+    assert {(r.bookings, r.share) for r in feedback_score_distribution(spark, scratch).collect()} == {(0, None)}
+    assert passenger_ingest_incremental(spark, scratch).count() == 0
+
+
+def test_departures_without_a_flight_id_are_one_whatever_the_batches(spark):
+    update = lambda day, flight, status: (flight, datetime(2024, 3, 5), status, "", datetime(2024, 1, day), "f", day)
+    schema = "flight_id string, scheduled_departure timestamp_ntz, status string, delay_code string, received_at timestamp_ntz, feed_file string, line_no long"
+    batches = [[update(1, None, "On Time"), update(2, "F1", "Delayed")], [update(4, None, "Delayed"), update(1, "F1", "On Time")]]
+    current = None
+    for batch in batches:
+        current = merge_status(current, spark.createDataFrame(batch, schema))
+    assert {(r.flight_id, r.status, r.versions) for r in current.collect()} == {(None, "Delayed", 2), ("F1", "Delayed", 2)}
