@@ -1,70 +1,74 @@
 """Language-model scores of documents: a word-frequency baseline and a context-mixing model.
 
-Both learn from every training document. Word counts are summed over the cluster; the commonest
-words travel to the tasks as a table of fixed size, and all other words are looked up by a join.
-The model's slot counts have a fixed size too: each task sums its own, and the sums are added
-piece by piece.
+Both learn from every training document, and what they learn is kept in tables that grow with the
+corpus. The commonest words and runs of bytes travel to the tasks as tables of fixed size; all
+others are looked up by a join.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.config import materialize
-from tarmac.llm.context_mixing import SLICE, SLOTS, Mixer, Tree, count
-from tarmac.llm.wordhash import SPACE, hashed_texts, slices, text_bytes
+from tarmac.llm.byte_model import common_costs, run_costs, slots
+from tarmac.llm.context_mixing import MIXES, PAD, PARTS, adapted, plain, runs, stretches
+from tarmac.llm.wordhash import SPACE, hashed_texts
 from tarmac.sources.tables import read_table
 
 # Words whose counts every task holds.
 COMMON_WORDS = 300_000
-# Training documents from which the byte tree and the gate's weights are learned.
-SAMPLE = 400
-# Slot counts in one row while they are summed, and input partitions that one task counts.
-PIECE, TOGETHER = 1 << 15, 2
-
-
-def _byte_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    data, offsets = text_bytes(texts)
-    for a, b in slices(offsets, SLICE):
-        yield data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-
-
-def fit_mixer(training: DataFrame) -> Mixer:
-    """A context-mixing model of all texts in ``training`` (doc_id, text)."""
-    sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("text").toArrow()["text"]
-    texts = list(_byte_slices(sample.combine_chunks())) if len(sample) else []
-    tree = Tree.of(np.concatenate([np.zeros(0, np.uint8), *(data for data, _ in texts)]))
-
-    def counted(batches):
-        total = count(tree, (part for batch in batches for part in _byte_slices(batch["text"])))
-        pieces = np.arange(0, len(total), PIECE)
-        yield pa.RecordBatch.from_arrays([pa.array(pieces), pa.array([total[p : p + PIECE].tobytes() for p in pieces], pa.binary())], names=["piece", "counts"])
-
-    def added(key, pieces):
-        total = np.zeros(PIECE, np.uint64)
-        for data in pieces["counts"]:
-            part = np.frombuffer(data.as_buffer(), np.uint32)
-            total[: len(part)] += part
-        kept = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
-        return pa.table({"piece": pa.array([key[0].as_py()], pa.int64()), "counts": pa.array([kept.tobytes()], pa.binary())})
-
-    plain = training.select("text")
-    fewer = plain.coalesce(max(1, plain.rdd.getNumPartitions() // TOGETHER))
-    sums = fewer.mapInArrow(counted, "piece long, counts binary").groupBy("piece").applyInArrow(added, "piece long, counts binary")
-    counts = np.zeros(2 * SLOTS, np.uint32)
-    for row in sums.toArrow().to_pylist():
-        part = np.frombuffer(row["counts"], np.uint32)[: len(counts) - row["piece"]]
-        counts[row["piece"] : row["piece"] + len(part)] = part
-    mixer = Mixer(tree, counts)
-    for data, offsets in texts:
-        mixer.refine(data, offsets)
-    return mixer
+# Runs of bytes that are looked up at once.
+TOGETHER = 1 << 20
+
+
+def _stretch_costs(known: np.ndarray, price: np.ndarray, texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Costs of each text's stretches under every mix, the runs in each stretch that aren't in ``known``, and the texts' bytes."""
+    every, starts, sizes = runs(texts)
+    cuts, inside, parts = stretches(starts, sizes)
+    ends = np.append(cuts[1:], len(every))
+    total, missing, lost = np.zeros((len(cuts), len(MIXES)), np.int64), np.zeros(len(cuts), np.int64), [np.zeros(0, np.int64)]
+    at = 0
+    while at < len(cuts):
+        to = max(at + 1, int(np.searchsorted(cuts, cuts[at] + TOGETHER)))
+        run, begin = plain(every[cuts[at] : ends[to - 1]]).view(np.int64), cuts[at:to] - cuts[at]
+        slot = slots(run)
+        there = known[slot] == run
+        cost = price[slot] * there
+        for m in range(len(MIXES)):
+            total[at:to, m] = np.add.reduceat(cost >> 16 * m & 0xFFFF, begin)
+        away = np.flatnonzero(~there & ((run & 0xFF) != PAD))
+        lost.append(run[away])
+        missing[at:to] = np.bincount(np.searchsorted(begin, away, "right") - 1, minlength=to - at)
+        at = to
+    of_text = np.append(0, np.cumsum(parts))
+    within = np.append(0, np.cumsum(missing[inside])).astype(np.int32)
+    unknown = pa.ListArray.from_arrays(pa.array(within), pa.array(np.concatenate(lost)))
+    return (pa.ListArray.from_arrays(pa.array((of_text * len(MIXES)).astype(np.int32)), pa.array(total[inside].ravel())),
+            pa.ListArray.from_arrays(pa.array(of_text.astype(np.int32)), unknown), pa.array(sizes))
+
+
+def _bits(costs: pa.Array, more: pa.Array) -> pa.Array:
+    """Bits of each text, from the costs of its stretches and those of some runs, each with the number of its stretch."""
+    cost = costs.flatten().to_numpy().reshape(-1, len(MIXES)).astype(np.float64)
+    parts = pc.list_value_length(costs).to_numpy() // len(MIXES)
+    added = more.flatten().flatten().to_numpy().reshape(-1, 1 + len(MIXES))
+    cost[(np.cumsum(parts) - parts)[pc.list_parent_indices(more).to_numpy()] + added[:, 0]] += added[:, 1:]
+    return pa.array(adapted(cost / PARTS, parts))
+
+
+def _costs_of_rare_runs(scored: DataFrame, priced: DataFrame) -> DataFrame:
+    """Per row, the costs of its unknown runs, summed by stretch: arrays of the stretch and its cost under every mix."""
+    lost = scored.select("row", F.posexplode("unknown").alias("stretch", "runs")).select("row", "stretch", F.explode("runs").alias("run"))
+    part = [F.sum(F.shiftrightunsigned("costs", 16 * m).bitwiseAND(F.lit(0xFFFF))).alias(f"mix{m}") for m in range(len(MIXES))]
+    sums = lost.join(priced.select("run", "costs"), "run").groupBy("row", "stretch").agg(*part)
+    row = F.array(F.col("stretch").cast("long"), *[f"mix{m}" for m in range(len(MIXES))])
+    return sums.groupBy("row").agg(F.collect_list(row).alias("more_costs"))
 
 
 def word_counts(training: DataFrame) -> DataFrame:
@@ -96,14 +100,15 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     smooth = total + 0.5 * (distinct + (texts > 0) + 1)
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().sort_by("word")
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((common["word"].to_numpy(), common["n"].to_numpy(), fit_mixer(learn)))
+    marked = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
+    priced = run_costs(marked)
+    shared = context.broadcast((common["word"].to_numpy(), common["n"].to_numpy(), *common_costs(priced)))
     cost = lambda n: np.log10((n + 0.5) / smooth)
 
     def score(batches):
         for batch in batches:
-            known, times, mixer = shared.value
-            bits = np.concatenate([np.zeros(0), *(mixer.bits(*part) for part in _byte_slices(batch["text"]))])
-            size = np.diff(text_bytes(batch["text"])[1]) + 1
+            known, times, *run_table = shared.value
+            stretch_costs = _stretch_costs(*run_table, batch["text"])
             parts = []
             for _, words in hashed_texts(batch["text"], SPACE):
                 word, n = words.hashes.view(np.int64), np.diff(words.offsets)
@@ -118,22 +123,23 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
                 columns = [np.concatenate(c) for c in list(zip(*parts))[:3]]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], batch["training"], *map(pa.array, columns), pa.concat_arrays([p[3] for p in parts]),
-                     pa.array(-bits * math.log10(2)), pa.array(bits / size)],
-                    names=["doc_id", "training", "n_tokens", "n_known", "base_score", "rare", "score", "bits_per_byte"])
+                     *stretch_costs],
+                    names=["doc_id", "training", "n_tokens", "n_known", "base_score", "rare", "costs", "unknown", "size"])
 
-    marked = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
     schema = marked.select("doc_id", "training", *[F.lit(0).cast(kind).alias(c) for c, kind in (
         ("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"))], F.array(F.lit(0).cast("long")).alias("rare"),
-        F.lit(0.0).alias("score"), F.lit(0.0).alias("bits_per_byte")).schema
+        F.array(F.lit(0).cast("long")).alias("costs"), F.array(F.array(F.lit(0).cast("long"))).alias("unknown"), F.lit(0).cast("long").alias("size")).schema
     scored = materialize(marked.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
     of_rare = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(smooth)))
     rare = rare.join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.col("times") * of_rare).alias("more"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("also"))
-    zero = F.lit(0)
-    return scored.join(rare, "row", "left").select(
+    zero, nothing = F.lit(0), F.array().cast("array<array<bigint>>")
+    whole = scored.drop("unknown").join(rare, "row", "left").join(_costs_of_rare_runs(scored, priced), "row", "left")
+    return whole.withColumn("bits", F.arrow_udf(_bits, "double")("costs", F.coalesce("more_costs", nothing))).select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", (F.col("n_known") + F.coalesce("also", zero)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + F.coalesce("more", zero)).alias("base_score"), "score", "bits_per_byte")
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + F.coalesce("more", zero)).alias("base_score"),
+        (F.col("bits") * -math.log10(2)).alias("score"), (F.col("bits") / F.col("size")).alias("bits_per_byte"))
 
 
 def score_report(spark, tables_dir: str) -> DataFrame:

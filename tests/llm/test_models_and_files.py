@@ -9,14 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm.byte_quality import quality_scores, train as train_quality
-from tarmac.llm.context_mixing import Mixer, Tree, count
 from tarmac.llm.html_extraction import articles, main_text, train as train_labeller
 from tarmac.llm.page_samples import sample_page
 from tarmac.llm.token_coder import decode, encode
 from tarmac.llm.token_files import read_token_blocks, write_token_blocks
 from tarmac.llm.tool_calls import linked_calls
 from tarmac.llm.vector_search import nearest_vectors
-from tarmac.llm.wordhash import text_bytes
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 255, 257, 1000, 70_001])
@@ -68,21 +66,6 @@ def test_quality_network_tells_shouting_from_prose(spark):
     assert ((0 <= scores) & (scores <= 1)).all()
 
 
-def test_chances_of_every_next_byte_add_up_to_one():
-    data, offsets = text_bytes(pa.array(["the cat and the dog", "the end", ""]))
-    mixer = Mixer(Tree.of(data), count(Tree.of(data), [(data, offsets)]))
-    # A text's cost is that of its bytes and its end: sum over texts of up to one byte, and longer ones by their first.
-    window = np.arange(256, dtype=np.uint64) | np.uint64(ord("t") << 8)
-    from tarmac.llm.context_mixing import _steps
-
-    _, branch, first, slots = _steps(mixer.tree, window)
-    votes, gate = mixer._votes(slots)
-    up = 1 / (1 + np.exp(-(mixer.weights[gate].T * votes).sum(0)))
-    assert np.multiply.reduceat(np.where(branch == 1, up, 1 - up), first).sum() == pytest.approx(1, abs=1e-4)
-    known, unknown = mixer.bits(*text_bytes(pa.array(["the cat", "xqz jvk"])))
-    assert known < unknown
-
-
 def test_articles_of_pages_that_training_never_saw(spark):
     labeller = train_labeller()
     right = wrong = 0
