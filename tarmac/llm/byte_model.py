@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tarmac.config import materialize
 from tarmac.llm.context_mixing import GATES, LONGEST, ORDERS, REACHES, Learner, Tree, by_context, costs, distinct, first_weights, read_votes, runs, votes
 
-# Runs that are sorted at once, and rows of one learning step.
-TOGETHER, STEP = 1 << 24, 2000
+# Runs that are sorted at once, rows of one learning step, and input partitions that one task reduces to distinct runs.
+TOGETHER, STEP, PARTITIONS = 1 << 24, 2000, 2
 # Runs whose costs every task holds: at most one for each of these slots.
 SLOT_BITS = 22
 
@@ -36,7 +36,9 @@ def distinct_runs(docs: DataFrame) -> DataFrame:
                     run, times = distinct(every[start : start + TOGETHER])
                     yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(times * learn)], names=["run", "n"])
 
-    return docs.select("text", "training").mapInArrow(found, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    texts = docs.select("text", "training")
+    fewer = texts.coalesce(max(1, texts.rdd.getNumPartitions() // PARTITIONS))
+    return fewer.mapInArrow(found, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
 def _with_votes(every: DataFrame, tree: Tree) -> DataFrame:
@@ -51,18 +53,15 @@ def _with_votes(every: DataFrame, tree: Tree) -> DataFrame:
         last = F.col("run").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
         some = every if order == LONGEST else every.groupBy(last.alias("run")).agg(F.sum("n").alias("n"))
         together = some.repartition(F.shiftright("run", 8)).sortWithinPartitions("run")
-        level = together.mapInArrow(voted, "run long, n long, vote binary").withColumnRenamed("vote", f"vote{order}")
+        level = together.mapInArrow(voted, "run long, n long, vote binary")
         if joined is not None:
-            shorter = F.col("run").bitwiseAND(F.lit((1 << 8 * order) - 1))
-            level = level.withColumn("shorter", shorter).join(joined.drop("n").withColumnRenamed("run", "shorter"), "shorter").drop("shorter")
+            shorter = joined.select(F.col("run").alias("shorter"), F.col("vote").alias("votes"))
+            same = F.col("run").bitwiseAND(F.lit((1 << 8 * order) - 1)) == F.col("shorter")
+            level = level.join(shorter, same).select("run", "n", F.concat("votes", "vote").alias("vote"))
         joined = level
     return joined
 
 
-def _all_votes(batch: pa.RecordBatch) -> np.ndarray:
-    return np.stack([read_votes(batch[f"vote{order}"]) for order in ORDERS], axis=1)
-
-
 def _learned_weights(voted: DataFrame, tree: Tree) -> np.ndarray:
     """Weights of the gate: every task learns from its training runs, and the results are averaged by what each saw."""
 
@@ -70,8 +69,10 @@ def _learned_weights(voted: DataFrame, tree: Tree) -> np.ndarray:
         learner, shuffled = Learner(), np.random.default_rng(3)
         for batch in batches:
             run, times = batch["run"].to_numpy(), batch["n"].to_numpy()
+            if not len(run):
+                continue
             owner, _, branch, _ = tree.steps(run)
-            vote, turn = _all_votes(batch)[1], shuffled.integers(0, max(1, len(run) // STEP), len(run))[owner]
+            vote, turn = read_votes(tree, run, batch["vote"])[1], shuffled.integers(0, max(1, len(run) // STEP), len(run))[owner]
             for k in range(turn.max(initial=-1) + 1):
                 now = turn == k
                 learner.learn(vote[:, now], branch[now], times[owner[now]])
@@ -102,17 +103,24 @@ def run_costs(docs: DataFrame) -> DataFrame:
     def priced(batches):
         for batch in batches:
             run = batch["run"].to_numpy()
-            price = costs(tree, weights, run, _all_votes(batch)[0])
+            if not len(run):
+                continue
+            price = costs(tree, weights, run, read_votes(tree, run, batch["vote"])[0])
             yield pa.RecordBatch.from_arrays([batch["run"], batch["n"], pa.array(slots(run)), pa.array(price)], names=["run", "n", "slot", "costs"])
 
     return materialize(voted.mapInArrow(priced, "run long, n long, slot long, costs long"), "byte-costs")
 
 
 def common_costs(priced: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For every slot, its most frequent training run and the costs of that. The commoner a run, the less likely another displaces it."""
+    """The most frequent training run of every slot, and its costs. The commoner a run, the less likely another displaces it."""
     best = priced.where("n > 0").groupBy("slot").agg(F.max(F.struct("n", "run", "costs")).alias("best"))
-    rows = best.select("slot", "best.run", "best.costs").toArrow()
-    run, price = np.full(1 << SLOT_BITS, -1, np.int64), np.zeros(1 << SLOT_BITS, np.int64)
-    slot = rows["slot"].to_numpy()
-    run[slot], price[slot] = rows["run"].to_numpy(), rows["costs"].to_numpy()
-    return run, price
+    rows = best.select("best.run", "best.costs").toArrow()
+    return rows["run"].to_numpy(), rows["costs"].to_numpy()
+
+
+def slot_table(run: np.ndarray, price: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs and their costs by slot; free slots hold -1."""
+    by_slot, prices = np.full(1 << SLOT_BITS, -1, np.int64), np.zeros(1 << SLOT_BITS, np.int64)
+    place = slots(run)
+    by_slot[place], prices[place] = run, price
+    return by_slot, prices

@@ -26,6 +26,8 @@ LONGEST = max(ORDERS)
 # Stand before and after every text; no UTF-8 text holds these bytes.
 PAD, END = 0xF8, 0xFF
 SMOOTH = 0.15
+# Votes are kept in steps of 1/12, up to 127 of them.
+VOTE_STEPS = 12
 # The competing mixes: how far their contexts reach and how strongly they trust the votes.
 MIXES = ((6, 1.0), (6, 0.75), (6, 1.3), (3, 1.0))
 REACHES = tuple(sorted({reach for reach, _ in MIXES}))
@@ -118,17 +120,21 @@ def votes(tree: Tree, run: np.ndarray, times: np.ndarray) -> pa.Array:
     n = times[owner].astype(np.float64)
     one, both = np.bincount(place, n * branch)[place], np.bincount(place, n)[place]
     less = (n > 0) * np.array([[0.0], [1.0]])
-    vote = np.log((one - less * branch + SMOOTH) / (both - one - less * (1 - branch) + SMOOTH)).T.astype(np.float16)
-    offsets = 4 * np.append(first, len(owner)).astype(np.int32)
+    vote = np.log((one - less * branch + SMOOTH) / (both - one - less * (1 - branch) + SMOOTH)).T
+    vote = np.rint(vote * VOTE_STEPS).clip(-127, 127).astype(np.int8)
+    offsets = 2 * np.append(first, len(owner)).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(run), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(vote))])
 
 
-def read_votes(column: pa.Array) -> np.ndarray:
-    """The votes of all rows of a column made by ``votes``: one row as they are, one with the run left out."""
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-    data = column.buffers()[2]
-    flat = np.frombuffer(data, np.float16, (offsets[-1] - offsets[0]) // 2, offsets[0]) if data and len(column) else np.zeros(0, np.float16)
-    return flat.reshape(-1, 2).T.astype(np.float32)
+def read_votes(tree: Tree, run: np.ndarray, column: pa.Array) -> np.ndarray:
+    """The votes of all contexts, shortest first, from the joined results of ``votes``: as they are, and with the run left out."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column)]
+    owner, _, _, first = tree.steps(run)
+    size = 2 * tree.depth[run & 0xFF]
+    at = (offsets - 2 * first)[owner] + 2 * np.arange(len(owner))
+    flat = np.frombuffer(column.buffers()[2], np.int8)
+    places = at + np.arange(len(ORDERS))[:, None] * size[owner]
+    return np.stack([flat[places], flat[places + 1]]).astype(np.float32) / VOTE_STEPS
 
 
 def gate(vote: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.config import materialize
-from tarmac.llm.byte_model import common_costs, run_costs, slots
+from tarmac.llm.byte_model import common_costs, run_costs, slot_table, slots
 from tarmac.llm.context_mixing import MIXES, PAD, PARTS, adapted, plain, runs, stretches
 from tarmac.llm.wordhash import SPACE, hashed_texts
 from tarmac.sources.tables import read_table
@@ -106,8 +106,9 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     cost = lambda n: np.log10((n + 0.5) / smooth)
 
     def score(batches):
+        known, times, *common_runs = shared.value
+        run_table = slot_table(*common_runs)
         for batch in batches:
-            known, times, *run_table = shared.value
             stretch_costs = _stretch_costs(*run_table, batch["text"])
             parts = []
             for _, words in hashed_texts(batch["text"], SPACE):

@@ -4,11 +4,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import byte_model, lm_scores
-from tarmac.llm.context_mixing import END, MIXES, ORDERS, PAD, PARTS, REACHES, SHIFT, SMOOTH, STRETCH, Tree, costs, first_weights, read_votes, votes
+from tarmac.llm.context_mixing import END, MIXES, ORDERS, PAD, PARTS, REACHES, SHIFT, SMOOTH, STRETCH, VOTE_STEPS, Tree, costs, first_weights, read_votes, votes
 from tests.llm.conftest import ASCII_LOWER
 
 
@@ -30,12 +31,15 @@ def costs_by_hand(texts, learned):
         for i in range(7, len(d)):
             seen.update((d[i - order : i], node, branch) for node, branch in path(tree, d[i]) for order in ORDERS)
 
+    def ratio(one, none):
+        return max(-127, min(127, round(math.log((one + SMOOTH) / (none + SMOOTH)) * VOTE_STEPS))) / VOTE_STEPS
+
     def byte_costs(d, i):
         parts = []
         for reach, strength in MIXES:
             bits = 0
             for node, branch in path(tree, d[i]):
-                vote = [float(np.float16(math.log((seen[d[i - o : i], node, 1] + SMOOTH) / (seen[d[i - o : i], node, 0] + SMOOTH)))) for o in ORDERS[:reach]]
+                vote = [ratio(seen[d[i - o : i], node, 1], seen[d[i - o : i], node, 0]) for o in ORDERS[:reach]]
                 known = max((k + 1 for k, v in enumerate(vote) if v), default=0)
                 gate = 2 * known + (known > 0 and abs(vote[known - 1]) > 2.5)
                 mixed = strength * sum(w * v for w, v in zip(weights[REACHES.index(reach), gate], vote))
@@ -66,7 +70,7 @@ def test_scores_equal_counting_by_hand(spark, monkeypatch):
 
     def few(priced):
         run, price = byte_model.common_costs(priced)
-        return np.where(run % 3 == 0, run, -1), price
+        return run[run % 3 == 0], price[run % 3 == 0]
 
     monkeypatch.setattr(lm_scores, "common_costs", few)
     assert scores() == pytest.approx(want, rel=1e-4)
@@ -76,7 +80,7 @@ def test_chances_of_every_next_byte_add_up_to_one():
     run = np.arange(256) | np.int64(ord("t") << 8)
     times = np.random.default_rng(2).integers(0, 9, 256)
     tree = Tree.of(times)
-    vote = np.repeat(read_votes(votes(tree, run, times))[0][None], len(ORDERS), 0)
+    vote = read_votes(tree, run, pa.array([v.as_py() * len(ORDERS) for v in votes(tree, run, times)]))[0]
     packed = costs(tree, first_weights(), run, vote)
     for m in range(len(MIXES)):
         assert 0.99 < np.exp2(-(packed >> 16 * m & 0xFFFF) / PARTS).sum() <= 1
