@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.config import materialize
+from tarmac.config import scratch_path
 from tarmac.llm.context_mixing import GATES, LONGEST, ORDERS, REACHES, Learner, Tree, by_context, costs, distinct, first_weights, read_votes, runs, votes
 
 # Runs that are sorted at once, rows of one learning step, and input partitions that one task reduces to distinct runs.
@@ -25,6 +25,13 @@ def slots(run: np.ndarray) -> np.ndarray:
     return ((run.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def _write(table: DataFrame, name: str) -> str:
+    """Keep ``table`` in a new folder of the shared scratch space."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.option("compression", "zstd").parquet(path)
+    return path
+
+
 def distinct_runs(docs: DataFrame) -> DataFrame:
     """Every run in ``docs`` (text, training) and how often training texts hold it (``n``)."""
 
@@ -92,12 +99,15 @@ def run_costs(docs: DataFrame) -> DataFrame:
 
     Returns run, n (its count in training texts), slot and costs, as ``context_mixing.costs`` packs them.
     """
-    every = materialize(distinct_runs(docs), "byte-runs")
+    spark = docs.sparkSession
+    runs_path = _write(distinct_runs(docs), "byte-runs")
+    every = spark.read.parquet(runs_path)
     counts = np.zeros(256, np.int64)
     for row in every.groupBy(F.col("run").bitwiseAND(F.lit(0xFF)).alias("byte")).agg(F.sum("n").alias("n")).collect():
         counts[row["byte"]] = row["n"]
     tree = Tree.of(counts)
-    voted = materialize(_with_votes(every, tree), "byte-votes")
+    votes_path = _write(_with_votes(every, tree), "byte-votes")
+    voted = spark.read.parquet(votes_path)
     weights = _learned_weights(voted, tree)
 
     def priced(batches):
@@ -108,7 +118,11 @@ def run_costs(docs: DataFrame) -> DataFrame:
             price = costs(tree, weights, run, read_votes(tree, run, batch["vote"])[0])
             yield pa.RecordBatch.from_arrays([batch["run"], batch["n"], pa.array(slots(run)), pa.array(price)], names=["run", "n", "slot", "costs"])
 
-    return materialize(voted.mapInArrow(priced, "run long, n long, slot long, costs long"), "byte-costs")
+    costs_path = _write(voted.mapInArrow(priced, "run long, n long, slot long, costs long"), "byte-costs")
+    for made_here in (runs_path, votes_path):  # the costs are all that is needed from here on
+        folder = spark._jvm.org.apache.hadoop.fs.Path(made_here)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return spark.read.parquet(costs_path)
 
 
 def common_costs(priced: DataFrame) -> tuple[np.ndarray, np.ndarray]:
