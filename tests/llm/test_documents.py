@@ -82,11 +82,13 @@ def test_clean_documents_stay_when_contaminated_ones_go(spark):
 
 def test_licence_phrases_and_notices(spark):
     rows = [(1, "The MIT license the mit\nlicense"), (2, "xthe mit license"), (3, None), (4, "Apache-License: version 2"),
-            (5, "text\nThis work is licensed under the GNU General Public License, version 3."), (6, "licensed under cc by 4.0"), (7, "!"), (7, "!")]
+            (5, "text\nThis work is licensed under the GNU General Public License, version 3."), (6, "licensed under cc by 4.0"), (7, "!"), (7, "!"),
+            (8, "Under the MIT license or under the mit\nlicense")]
     found = license_labels(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in found] == [
-        (6, 2, 0, 3, "mit", "mit"), (3, 0, None, None, "", ""), (0, 0, None, None, "", ""), (4, 1, 0, 0, "apache-2", "apache-2"),
-        (13, 0, None, None, "", "gpl-3"), (6, 0, None, None, "", ""), (0, 0, None, None, "", ""), (0, 0, None, None, "", "")]
+        (6, 0, None, None, "", "mit"), (3, 0, None, None, "", ""), (0, 0, None, None, "", ""), (4, 1, 0, 0, "apache-2", "apache-2"),
+        (13, 0, None, None, "", "gpl-3"), (6, 0, None, None, "", ""), (0, 0, None, None, "", ""), (0, 0, None, None, "", ""),
+        (9, 2, 0, 5, "mit", "mit")]
     assert set(PHRASES.values()) == {"mit", "apache-2", "cc-by-nc"}
 
 
