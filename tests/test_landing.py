@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from tarmac.plans import export, extract, landing, star
 from tarmac.plans.dimensions import flight_dimension
 from tarmac.plans.layers import FeedLayers, timestamp_literal
+from tarmac.schemas import BOOKING_KEY
 from tests.oracle import assert_same_rows
 
 
@@ -86,3 +87,12 @@ def test_months_are_ranges_that_reach_the_scan(spark, scratch):
     assert found == [[4], [5], [1, 3], [2]]
     plan = feed.where(landing.arrived_in(feed, months[2]))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(received_at" in plan and "LessThan(received_at" in plan
+
+
+def test_landing_beside_known_bookings_needs_no_join(spark, small_dir):
+    feed = spark.read.parquet(f"{small_dir}/booking_feed.parquet")
+    known = extract.new_booking_rows(feed.where("line_no % 2 = 0"))
+    fresh = extract.new_booking_rows(feed, known)
+    assert "Join" not in fresh._jdf.queryExecution().sparkPlan().toString()
+    keys = lambda df: {tuple(r) for r in df.select(*BOOKING_KEY).collect()}
+    assert keys(fresh) == keys(extract.new_booking_rows(feed)) - keys(known) and fresh.count() == len(keys(fresh)) > 0
