@@ -35,4 +35,4 @@ def texts():
 
 @pytest.fixture(scope="session")
 def docs(spark, texts):
-    return spark.createDataFrame(texts, "doc_id long, text string").cache()
+    return spark.createDataFrame(texts, "doc_id long, text string")
