@@ -35,6 +35,9 @@ RATE_WEIGHT = 20.0
 # Number of booking segments found by k-means.
 SEGMENTS = 4
 
+# Bookings that one task clusters. Scores take little room in a file, so a split of a large file holds many more.
+ROWS_PER_TASK = 200_000
+
 
 def _category(c) -> F.Column:
     """Category text with a prefix, so '' and null become names MLlib accepts."""
@@ -145,14 +148,16 @@ def passenger_segments(spark: SparkSession, tables_dir: str, k: int = SEGMENTS,
     booking gets a segment. Each row carries its segment's mean scores so a
     reader can see what the segment stands for.
     """
-    b = FeedLayers(spark, tables_dir).bookings
-    means = b.agg(*[F.avg(c).alias(c) for c in FEEDBACK_COLUMNS]).first().asDict()
+    b = FeedLayers(spark, tables_dir).bookings.select(*BOOKING_KEY_OUT, *FEEDBACK_COLUMNS)
+    b = materialize(b, "model-input")
+    means = b.agg(F.count(F.lit(1)).alias("bookings"), *[F.avg(c).alias(c) for c in FEEDBACK_COLUMNS]).first().asDict()
     filled = b.select(*BOOKING_KEY_OUT, *[
         F.coalesce(F.col(c).cast("double"), F.lit(float(means[c] or 0.0))).alias(c) for c in FEEDBACK_COLUMNS
     ])
     features = VectorAssembler(inputCols=FEEDBACK_COLUMNS, outputCol="features").transform(filled)
-    features = materialize(features, "model-input")
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)
+    points, tasks = features.select("features"), means["bookings"] // ROWS_PER_TASK + 1
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(
+        points.repartition(tasks) if tasks > 1 else points)
     assigned = model.transform(features).select(*BOOKING_KEY_OUT, *FEEDBACK_COLUMNS, F.col("segment").cast("int"))
     profile = assigned.groupBy("segment").agg(
         F.count(F.lit(1)).alias("segment_bookings"),

@@ -57,3 +57,11 @@ def test_every_booking_gets_a_segment(spark, small_dir):
     n = FeedLayers(spark, small_dir).bookings.count()
     assert seg.count() == n
     assert seg.agg(F.countDistinct("segment")).first()[0] == models.SEGMENTS
+
+
+def test_segments_are_learned_by_tasks_of_bounded_size(spark, small_dir, monkeypatch):
+    dealt, fit = [], models.KMeans.fit
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(models.KMeans, "fit", lambda self, df: dealt.append(df.rdd.getNumPartitions()) or fit(self, df))
+    rows = models.passenger_segments(spark, small_dir).count()
+    assert dealt == [rows // 100 + 1] and rows > 100
