@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import first_per_key, insert_if_absent
-from tarmac.operators.numbering import ordered_row_number
+from tarmac.operators.numbering import ordered_row_number, running_totals
 from tarmac.plans.dimensions import flight_dimension
 from tarmac.plans.facts import departure_ordinals
 
@@ -81,3 +81,14 @@ def test_arrival_numbering_equals_a_global_sort(spark):
     got = arrival_row_number(df, ["received_at", "feed_file"], "line_no", out="k", chunk_lines=37)
     want = df.withColumn("k", F.row_number().over(Window.orderBy("received_at", "feed_file", "line_no")).cast("long"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_running_totals_equal_plain_counting(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice("xxxy"), rng.choice("abc"), i, rng.randint(0, 4), rng.randint(0, 9)) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, first string, id int, n long, m long").repartition(5)
+    found = {r.id: (r.n_upto, r.m_upto) for r in running_totals(df, ["g"], ["first", "id"], {"n": "n_upto", "m": "m_upto"}).collect()}
+    for g, first, i, _, _ in rows:
+        upto = [r for r in rows if r[0] == g and (r[1], r[2]) <= (first, i)]
+        assert found[i] == (sum(r[3] for r in upto), sum(r[4] for r in upto))
+    assert len(found) == len(rows)
