@@ -44,7 +44,7 @@ def booking_ingest(spark: SparkSession, source_dir: str, target_dir: str, checkp
     target = EpochAppendTable(spark, target_dir)
 
     def land(batch: DataFrame, epoch: int) -> None:
-        target.commit(new_booking_rows(batch, target.before(epoch)), epoch)
+        target.commit(new_booking_rows(batch, target.before(epoch), whole=True), epoch)
 
     stream = feed_stream(spark, source_dir, "booking_feed", max_files_per_trigger)
     return _start(stream, land, checkpoint)
