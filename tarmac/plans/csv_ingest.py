@@ -38,7 +38,7 @@ def land_booking_files(spark: SparkSession, files_dir: str, target_dir: str | No
     """
     path = target_dir or scratch_path(spark, "passengers_ext")
     feed = csv_feed(read_csv_records(spark, files_dir), BOOKING_FIELDS)
-    rows = new_booking_rows(feed, read_table_or_none(spark, path))
+    rows = new_booking_rows(feed, read_table_or_none(spark, path), whole=True)
     return _land(spark, rows.select(*RECORD_KEY, "received_at", F.lit(len(BOOKING_FIELDS)).alias("n_fields"), *BOOKING_FIELDS), path)
 
 

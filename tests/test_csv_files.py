@@ -10,6 +10,7 @@ import pytest
 from tarmac.schemas import FLIGHT_FIELDS
 from tarmac.plans.extract import flight_extract_rows
 from tarmac.sources.csv_files import csv_feed, read_csv_records
+from tarmac.sources.csv_text import record_fields
 
 # A made-up flights file: quoted comma, doubled quote, a quoted line break,
 # a padded field, an empty field, a record with ten fields and a blank line.
@@ -80,3 +81,10 @@ def test_long_fields_and_carriage_returns(spark, scratch):
     write(folder, "a.csv", f'h,i\r\n1,"{long}"\r\n2,"p\r\nq"\r\n')
     found = {r.line_no: r.fields for r in read_csv_records(spark, folder).collect()}
     assert found == {2: ["1", 'x"' * 100_000], 3: ["2", "p\r\nq"]}
+
+
+def test_records_without_quotes_are_split_at_every_comma(spark):
+    """Made-up records; those without a quote take no pattern matching."""
+    records = ["", "a", ",", "a,,b,", " a , b\n", 'a,"b,c",', 'x"y,z']
+    found = spark.createDataFrame([(r,) for r in records], "r string").select("r", record_fields("r").alias("f")).collect()
+    assert {r.r: r.f for r in found} == {r: next(csv.reader([r]), []) if '"' in r else r.split(",") if r else [] for r in records}
