@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac.config import materialize
 from tarmac.functions.cleaning import feedback_score, normalized_label, strip
 from tarmac.plans.extract import new_booking_rows, operation_extract_rows
 from tarmac.plans.flights import STATUS_COLUMNS, merge_status, status_updates
@@ -109,38 +110,48 @@ def status_counts(spark: SparkSession, target_dir: str) -> DataFrame:
 
 # Operations per airport -------------------------------------------------
 
-def operations_per_airport_streams(spark: SparkSession, source_dir: str, target_dir: str, checkpoint: str,
-                                   max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Running operations and distinct operation ids per airport (two stateful queries)."""
-    lines = feed_stream(spark, source_dir, "operation_lines", max_files_per_trigger)
-    ops = operation_extract_rows(lines.dropDuplicates(RECORD_KEY)).select(
-        strip("airport_code").alias("airport_code"), "operation_id"
-    )
-    totals = SnapshotTable(spark, f"{target_dir}/operations")
-    distinct_ids = SnapshotTable(spark, f"{target_dir}/operation_ids")
-    q1 = (
-        ops.groupBy("airport_code").agg(F.count(F.lit(1)).alias("operations"))
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda b, e: _upsert_counts(totals, b, ["airport_code"], e))
-        .option("checkpointLocation", f"{checkpoint}/operations").trigger(availableNow=True).start()
-    )
-    q2 = (
-        ops.dropDuplicates(["airport_code", "operation_id"]).groupBy("airport_code")
-        .agg(F.count(F.lit(1)).alias("operation_ids"))
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda b, e: _upsert_counts(distinct_ids, b, ["airport_code"], e))
-        .option("checkpointLocation", f"{checkpoint}/operation_ids").trigger(availableNow=True).start()
-    )
-    return [q1, q2]
+def operations_per_airport_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoint: str,
+                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Running operations and distinct operation ids per airport.
+
+    The records and ids counted so far are kept as tables, so a batch meets them in a join on disk, and what has been
+    seen need not fit into the memory of the executors.
+    """
+    counted = EpochAppendTable(spark, f"{target_dir}/records")
+    known_ids = EpochAppendTable(spark, f"{target_dir}/operation_ids")
+    totals = SnapshotTable(spark, f"{target_dir}/totals")
+    pair = ["airport_code", "operation_id"]
+
+    def count(batch: DataFrame, epoch: int) -> None:
+        rows = operation_extract_rows(batch).select(*RECORD_KEY, strip("airport_code").alias("airport_code"), "operation_id")
+        before = counted.before(epoch)
+        if before is not None:
+            # Only a file that comes again can bring a record again.
+            again = before.join(batch.select("feed_file").distinct(), "feed_file", "left_semi")
+            rows = rows.join(again, RECORD_KEY, "left_anti")
+        rows = materialize(rows, "new-operations")
+        counted.commit(rows.select(*RECORD_KEY), epoch)
+
+        ids = rows.select(*pair, F.lit(False).alias("known"))
+        seen = known_ids.before(epoch)
+        if seen is not None:
+            ids = ids.unionByName(seen.select(*pair, F.lit(True).alias("known")))
+        ids = materialize(ids.groupBy(*pair).agg(F.max("known").alias("known")).where(~F.col("known")).select(*pair), "new-ids")
+        known_ids.commit(ids, epoch)
+
+        none = F.lit(0).cast("long")
+        counts = rows.select("airport_code", F.lit(1).cast("long").alias("operations"), none.alias("operation_ids")).unionByName(
+            ids.select("airport_code", none.alias("operations"), F.lit(1).cast("long").alias("operation_ids")))
+        current = totals.current(before=epoch)
+        if current is not None:
+            counts = current.unionByName(counts)
+        totals.commit(counts.groupBy("airport_code").agg(*[F.sum(c).alias(c) for c in ("operations", "operation_ids")]), version=epoch)
+
+    return _start(feed_stream(spark, source_dir, "operation_lines", max_files_per_trigger), count, checkpoint)
 
 
 def operations_per_airport(spark: SparkSession, target_dir: str) -> DataFrame:
-    ops = SnapshotTable(spark, f"{target_dir}/operations").current()
-    ids = SnapshotTable(spark, f"{target_dir}/operation_ids").current()
-    return ops.join(ids, "airport_code", "full_outer").select(
-        "airport_code", F.coalesce("operations", F.lit(0)).alias("operations"),
-        F.coalesce("operation_ids", F.lit(0)).alias("operation_ids"),
-    )
+    return SnapshotTable(spark, f"{target_dir}/totals").current().select("airport_code", "operations", "operation_ids")
 
 
 # Feedback alerts --------------------------------------------------------
@@ -262,7 +273,7 @@ def dropped_late_records(spark: SparkSession, target_dir: str) -> DataFrame | No
 
 __all__ = [
     "booking_ingest", "landed_bookings", "flight_status_stream", "departure_status",
-    "flight_status_counts_stream", "status_counts", "operations_per_airport_streams",
+    "flight_status_counts_stream", "status_counts", "operations_per_airport_stream",
     "operations_per_airport", "feedback_alerts_stream", "current_alerts", "daily_delays_stream",
     "daily_delays", "run_available",
 ]
