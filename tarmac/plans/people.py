@@ -63,12 +63,17 @@ def similar_names(forms: DataFrame) -> DataFrame:
     meeting = F.array_union(
         F.transform(_with_one_letter_less("first"), lambda v: F.xxhash64("dob", F.lit("first"), v, "last")),
         F.transform(_with_one_letter_less("last"), lambda v: F.xxhash64("dob", F.lit("last"), "first", v)))
-    at = forms.select("dob", "first", "last", F.explode(meeting).alias("at"))
-    side = lambda s: at.select("at", F.col("dob").alias(f"dob_{s}"), F.col("first").alias(f"first_{s}"), F.col("last").alias(f"last_{s}"))
+    # A form stands for itself by a number until two have met, for each comes with a row per letter.
+    numbered = materialize(forms.select("dob", "first", "last", F.monotonically_increasing_id().alias("form")), "name-forms")
+    at = numbered.select("form", F.explode(meeting).alias("at"))
+    met = at.withColumnRenamed("form", "form_a").join(at.withColumnRenamed("form", "form_b"), "at").where("form_a < form_b")
+    side = lambda s: numbered.select(*[F.col(c).alias(f"{c}_{s}") for c in ("form", "dob", "first", "last")])
+    found = met.select("form_a", "form_b").distinct().join(side("a"), "form_a").join(side("b"), "form_b")
     edits = F.levenshtein("first_a", "first_b") + F.levenshtein("last_a", "last_b")
-    ordered = F.struct("first_a", "last_a") < F.struct("first_b", "last_b")
-    met = side("a").join(side("b"), "at").where(ordered & (F.col("dob_a") == F.col("dob_b")) & (edits == 1))
-    return met.select(F.col("dob_a").alias("dob"), "first_a", "last_a", "first_b", "last_b").distinct()
+    found = found.where((F.col("dob_a") == F.col("dob_b")) & (edits == 1))
+    name = lambda s: F.struct(F.col(f"first_{s}").alias("first"), F.col(f"last_{s}").alias("last"))
+    pairs = found.select(F.col("dob_a").alias("dob"), F.least(name("a"), name("b")).alias("a"), F.greatest(name("a"), name("b")).alias("b"))
+    return pairs.select("dob", *[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("first", "last")])
 
 
 def match_passenger_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
